@@ -19,7 +19,10 @@ from zonecast.functions.numeric import demand_band_label, demand_band_order, per
 
 GROUP = ("run_id", "model")
 
-_fail = F.col("is_failure") == 1
+
+
+def _is_failure() -> Column:
+    return F.col("is_failure") == 1
 
 
 def _total() -> Column:
@@ -27,7 +30,7 @@ def _total() -> Column:
 
 
 def _failures() -> Column:
-    return F.count_if(_fail)
+    return F.count_if(_is_failure())
 
 
 def _rate(failures: str = "failures", total: str = "total_predictions") -> Column:
@@ -40,7 +43,7 @@ def failures_by_hour(errors: DataFrame, group: Sequence[str] = GROUP) -> DataFra
         _total().alias("total_predictions"),
         _failures().alias("failures"),
         F.avg("abs_error").alias("mean_abs_error"),
-        F.coalesce(F.avg(F.when(_fail, F.col("abs_error"))), F.lit(0.0)).alias("mean_abs_error_failures"),
+        F.coalesce(F.avg(F.when(_is_failure(), F.col("abs_error"))), F.lit(0.0)).alias("mean_abs_error_failures"),
     )
     return agg.select(
         *g, "hour", "total_predictions", "failures", _rate().alias("failure_rate"), "mean_abs_error", "mean_abs_error_failures"
@@ -87,8 +90,8 @@ def monthly_error_trend(errors: DataFrame, group: Sequence[str] = GROUP) -> Data
 def failure_direction(errors: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """Among failures: under- (``error > 0``) and over-forecasts (``error < 0``)."""
     g = list(group)
-    under = _fail & (F.col("error") > 0)
-    over = _fail & (F.col("error") < 0)
+    under = _is_failure() & (F.col("error") > 0)
+    over = _is_failure() & (F.col("error") < 0)
     agg = errors.groupBy(*g).agg(
         _failures().alias("failures"),
         F.count_if(under).alias("underpredictions"),
@@ -114,7 +117,7 @@ def error_summary(errors: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
         F.max("threshold").alias("threshold"),
         _failures().alias("failures"),
         F.avg("abs_error").alias("mean_abs_error"),
-        F.avg(F.when(_fail, F.col("abs_error"))).alias("mean_abs_error_failures"),
+        F.avg(F.when(_is_failure(), F.col("abs_error"))).alias("mean_abs_error_failures"),
         F.max("abs_error").alias("max_error"),
     )
     return agg.select(
