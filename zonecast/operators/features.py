@@ -139,52 +139,46 @@ def lag_rolling_features(panel: DataFrame, settings: PipelineSettings = Pipeline
     w = Window.partitionBy("zone_id").orderBy("time_window")
     y = F.col("trip_count").cast("long")
     widths = sorted(set(settings.windows))
-    # Running count, sum and sum of squares up to and including the row.
+    # Widths whose half is also built are doubled; the others come from lags.
+    plan: dict[int, int | None] = {}
+    for k in widths:
+        plan[k] = k // 2 if (k % 2 == 0 and k // 2 in plan) else None
+    direct = [k for k in widths if plan[k] is None]
+    depth = max(direct) if direct else 0
+    lag_ids = sorted(set(range(1, depth + 1)) | set(settings.lags))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base_cols = list(panel.columns)
+    # First window pass: lags, row number and running sums (count and square).
     df = panel.select(
         *base_cols,
-        *[F.lag(y, k).over(w).alias(f"lag_{k}") for k in settings.lags],
+        *[F.lag(y, i).over(w).alias(f"_l{i}") for i in lag_ids],
         F.row_number().over(w).alias("_rn"),
         F.sum(y).over(upto).alias("_cs"),
         F.sum(y * y).over(upto).alias("_cq"),
     )
-    # Widths with a half among the built widths are doubled; others start from lags.
-    plan: dict[int, int | None] = {}
-    for k in widths:
-        plan[k] = k // 2 if (k % 2 == 0 and k // 2 in plan) else None
-    direct = [k for k in widths if plan[k] is None]
-    depth = max(direct) if direct else 0
-    lags_needed = sorted(set(range(1, depth + 1)) - set(settings.lags))
-    df = df.select("*", *[F.lag(y, i).over(w).alias(f"_l{i}") for i in lags_needed])
-
-    def lag_col(i: int):
-        return F.col(f"lag_{i}") if i in settings.lags else F.col(f"_l{i}")
-
     for k in direct:
-        prev = [lag_col(i) for i in range(1, k + 1)]
+        prev = [F.col(f"_l{i}") for i in range(1, k + 1)]
         df = df.withColumns({f"_mx{k}": F.greatest(*prev), f"_mn{k}": F.least(*prev)})
-    for k in widths:
-        half = plan[k]
-        if half is None:
-            continue
-        df = df.withColumns(
-            {
-                f"_mx{k}": F.greatest(F.col(f"_mx{half}"), F.lag(f"_mx{half}", half).over(w)),
-                f"_mn{k}": F.least(F.col(f"_mn{half}"), F.lag(f"_mn{half}", half).over(w)),
-            }
-        )
-    # Sums over the previous k rows from the running sums one row back.
-    prev_cs = F.coalesce(F.lag("_cs", 1).over(w), F.lit(0))
-    prev_cq = F.coalesce(F.lag("_cq", 1).over(w), F.lit(0))
-    df = df.select(
-        "*",
-        prev_cs.alias("_ps"),
-        prev_cq.alias("_pq"),
-        *[F.coalesce(F.lag("_cs", k + 1).over(w), F.lit(0)).alias(f"_ps{k}") for k in widths],
-        *[F.coalesce(F.lag("_cq", k + 1).over(w), F.lit(0)).alias(f"_pq{k}") for k in widths],
-    )
-    feats: dict[str, Column] = {f"lag_{k}": F.col(f"lag_{k}").cast("double") for k in settings.lags}
+    # Later passes: each doubling needs the level below it, so one pass per
+    # level; the lags of the running sums ride along with the first of them.
+    sums_done = False
+    levels = [k for k in widths if plan[k] is not None]
+    for k in levels or [None]:
+        cols = {}
+        if k is not None:
+            half = plan[k]
+            cols[f"_mx{k}"] = F.greatest(F.col(f"_mx{half}"), F.lag(f"_mx{half}", half).over(w))
+            cols[f"_mn{k}"] = F.least(F.col(f"_mn{half}"), F.lag(f"_mn{half}", half).over(w))
+        if not sums_done:
+            # Sums over the previous k rows from the running sums one row back.
+            cols["_ps"] = F.coalesce(F.lag("_cs", 1).over(w), F.lit(0))
+            cols["_pq"] = F.coalesce(F.lag("_cq", 1).over(w), F.lit(0))
+            for j in widths:
+                cols[f"_ps{j}"] = F.coalesce(F.lag("_cs", j + 1).over(w), F.lit(0))
+                cols[f"_pq{j}"] = F.coalesce(F.lag("_cq", j + 1).over(w), F.lit(0))
+            sums_done = True
+        df = df.withColumns(cols)
+    feats: dict[str, Column] = {f"lag_{k}": F.col(f"_l{k}").cast("double") for k in settings.lags}
     for k in widths:
         m = F.least(F.col("_rn") - 1, F.lit(k)).cast("long")
         s = F.col("_ps") - F.col(f"_ps{k}")
@@ -292,4 +286,19 @@ def feature_table(
     with_calendar = calendar_features(windowed, holidays, settings)
     profiles = zone_profiles(panel, profile_cutoff, settings)
     full = attach_zone_profiles(with_calendar, profiles)
-    return full.select(*feature_table_columns(settings)).na.drop("any")
+    return drop_warmup(full.select(*feature_table_columns(settings)), settings)
+
+
+def drop_warmup(features: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+    """Drop the rows with any NULL feature: the first rows of every zone.
+
+    Calendar and profile columns are never NULL, and on a dense panel every
+    lag or rolling column that is NULL on a row makes the longest lag NULL
+    there too, so testing the longest lag is the same as testing them all.
+    Testing one column keeps the other window columns prunable for readers
+    that do not select them.
+    """
+    if settings.lags:
+        return features.where(F.col(f"lag_{max(settings.lags)}").isNotNull())
+    nullable = [*lag_feature_names(settings), *rolling_feature_names(settings)]
+    return features.na.drop("any", subset=nullable)

@@ -75,7 +75,7 @@ def cross_file_cells(spark: SparkSession, tables_dir: str, settings: PipelineSet
 
 def _materialised_panel(spark: SparkSession, tables_dir: str, settings: PipelineSettings) -> DataFrame:
     """The panel checkpointed in shared storage: later stages read it several times."""
-    return cut_lineage(build_panel(spark, tables_dir, settings))
+    return cut_lineage(build_panel(spark, tables_dir, settings), "panel")
 
 
 # ---------------------------------------------------------------- features
@@ -107,10 +107,12 @@ def zone_profiles(spark: SparkSession, tables_dir: str, settings: PipelineSettin
 
 
 def build_features(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    """Feature table from the trip and holiday tables, checkpointed in shared storage."""
+    """Lazy feature table over a panel written once to shared storage.
+
+    Left lazy so that a reader selecting a few columns only computes those.
+    """
     p = _materialised_panel(spark, tables_dir, settings)
-    ft = features.feature_table(p, TableFolder(tables_dir).holidays(spark), settings)
-    return cut_lineage(ft)
+    return features.feature_table(p, TableFolder(tables_dir).holidays(spark), settings)
 
 
 def feature_table(spark: SparkSession, tables_dir: str, store: str | None = None, force: bool = False, settings: PipelineSettings = DEFAULT) -> DataFrame:
@@ -133,7 +135,7 @@ def feature_table(spark: SparkSession, tables_dir: str, store: str | None = None
 
 def time_cutoffs(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     p = _materialised_panel(spark, tables_dir, settings)
-    ft = cut_lineage(features.feature_table(p, TableFolder(tables_dir).holidays(spark), settings))
+    ft = features.feature_table(p, TableFolder(tables_dir).holidays(spark), settings)
     return splits.time_cutoffs(p, ft, settings)
 
 
@@ -229,7 +231,9 @@ def hourly_failure_slice(spark: SparkSession, tables_dir: str, settings: Pipelin
         F.col("trip_count").alias("y_true"),
         F.col("zone_hour_mean").alias("y_pred"),
     )
-    flagged = flag_failures(error_columns(preds, ["model"]), ["model"], settings.failure_percentile)
+    # The thresholds read the errors several times: store them once.
+    errors = cut_lineage(error_columns(preds, ["model"]), "profile-errors")
+    flagged = flag_failures(errors, ["model"], settings.failure_percentile)
     hourly = failures_by_hour(flagged, ["model", "threshold"])
     return hourly.select(
         "hour", "total_predictions", "failures", "failure_rate", "mean_abs_error", "mean_abs_error_failures", "threshold"

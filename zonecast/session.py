@@ -35,11 +35,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(storage_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet in the shared storage folder and read it back.
 
-    Reliable checkpoints survive the loss of an executor, unlike cached blocks,
-    and keep later plans short when a table is read many times.
+    A written table survives the loss of an executor, unlike cached blocks,
+    keeps later plans short when a table is read several times, and Parquet's
+    columnar writer is far cheaper than serialising rows for an RDD
+    checkpoint.  The folder is new for every call.
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
