@@ -88,6 +88,18 @@ def write_stage(df: DataFrame, stage: str, partition_by: list[str] | None = None
     return folder
 
 
+def publish_version(spark: SparkSession, stage: str, version: str) -> None:
+    """Mark ``stage/version`` complete and make it the current version."""
+    fs, hpath = _fs(spark, os.path.join(stage, version, "_SUCCESS"))
+    if not fs.exists(hpath):
+        fs.create(hpath, True).close()
+    _write_text_atomic(spark, os.path.join(stage, MARKER), json.dumps({"version": version}))
+
+
+def new_version_name() -> str:
+    return f"v-{uuid.uuid4().hex[:16]}"
+
+
 def stage_metadata(spark: SparkSession, stage: str) -> dict:
     text = _read_text(spark, os.path.join(stage, MARKER))
     return json.loads(text) if text else {}
