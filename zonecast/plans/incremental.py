@@ -81,5 +81,14 @@ def append_error_runs(spark: SparkSession, table_dir: str, forecasts: DataFrame,
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+ERROR_TABLE_TYPES = ("bigint", "string", "int", "timestamp_ntz", "bigint", "double", "double", "double", "int")
+
+
 def read_error_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*ERROR_TABLE_COLUMNS)
+    """The stored error table with its declared column types.
+
+    The partition columns come back from folder names, so their types are
+    stated rather than inferred.
+    """
+    rows = spark.read.parquet(table_dir)
+    return rows.select(*[F.col(c).cast(t).alias(c) for c, t in zip(ERROR_TABLE_COLUMNS, ERROR_TABLE_TYPES)])
