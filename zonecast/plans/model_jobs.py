@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.models import forecasters as fc
 from zonecast.models.design import Scaler, design_matrix as build_design_matrix, fit_scaler
-from zonecast.operators import features, metrics, splits
+from zonecast.operators import features, metrics, sequences, splits
 from zonecast.plans.demand_jobs import build_features
 from zonecast.session import cut_lineage, fresh_folder
 from zonecast.settings import ForestParams, PipelineSettings
@@ -41,6 +41,14 @@ def design_matrix(spark: SparkSession, tables_dir: str, settings: PipelineSettin
     return build_design_matrix(splits.with_split(ft, settings), scaler)
 
 
+def sequence_windows(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """48-step scaled sequences per zone within the fit, validation and test splits."""
+    ft = cut_lineage(build_features(spark, tables_dir, settings), "features")
+    scaler = fit_scaler(splits.train_rows(ft, settings), features.feature_names(settings))
+    design = build_design_matrix(splits.with_split(ft, settings, validation=True), scaler)
+    return sequences.sequence_windows(design, settings.sequence.length)
+
+
 def linear_forecast(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     _, train, test = _split_tables(spark, tables_dir, settings)
     model = fc.fit_linear(train, features.feature_names(settings))
