@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.attribution import reports
+from zonecast.attribution.kernel_shap import LinearFunction, kernel_shap as kernel_attributions
 from zonecast.attribution.linear_shap import linear_shap as linear_attributions
 from zonecast.attribution.tree_shap import forest_trees, tree_shap as tree_attributions
 from zonecast.models import forecasters as fc
@@ -83,6 +85,27 @@ def tree_shap(spark: SparkSession, tables_dir: str, forest: ForestParams = COMPA
     return tree_attributions(explained, forest_trees(spark, model_dir), names)
 
 
+def kernel_shap(spark: SparkSession, tables_dir: str, n_rows: int = 5000, k: int = 50, seed: int = 42, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Sampled Shapley attributions of a forecaster seen only through its predictions.
+
+    The forecaster here is the fitted least-squares model, called as a black
+    box on raw feature rows; the background is the 50 weighted k-means
+    centroids of the explained rows.  Because that forecaster is additive,
+    the result must equal its exact attributions against the same background.
+    """
+    names = features.feature_names(settings)
+    _, train, test = _split_tables(spark, tables_dir, settings)
+    linear = fc.fit_linear(train, names)
+    explained = cut_lineage(test.join(splits.sample_rows(test, n_rows, seed), ["zone_id", "time_window"], "left_semi"), "explained-rows")
+    centroids = kmeans_centroids(explained, names, k, seed).collect()
+    background = np.array([list(r["features"]) for r in centroids], dtype=float)
+    weights = np.array([r["weight"] for r in centroids], dtype=float)
+    scaler = linear.scaler
+    coef = np.asarray(linear.model.coefficients.toArray()) / np.asarray(scaler.scales)
+    intercept = float(linear.model.intercept) - float(coef @ np.asarray(scaler.means))
+    return kernel_attributions(explained, LinearFunction(coef, intercept), background, weights, names, "linear_regression", seed=seed)
+
+
 def explain_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The failure comparison of both models; the full attribution run behind it."""
     return reports.shap_failure_comparison(explain(spark, tables_dir).flagged)
