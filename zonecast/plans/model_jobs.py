@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.models import forecasters as fc
+from zonecast.models import sequence as seq
 from zonecast.models.design import Scaler, design_matrix as build_design_matrix, fit_scaler
 from zonecast.operators import features, metrics, sequences, splits
 from zonecast.plans.demand_jobs import build_features
-from zonecast.session import cut_lineage, fresh_folder
-from zonecast.settings import ForestParams, PipelineSettings
+from zonecast.session import cut_lineage, fresh_folder, storage_root
+from zonecast.settings import ForestParams, PipelineSettings, SequenceParams
 from zonecast.sources import stages
 
 DEFAULT = PipelineSettings()
 # A forest small enough to fit a year of 263 zones in about a minute on one
 # machine; the library default is the full 200 trees of depth 20.
 COMPACT_FOREST = ForestParams(num_trees=20, max_depth=10)
+# One epoch over every zone's sequences takes several minutes on one machine;
+# the library default is the full budget of 30 epochs with early stopping.
+COMPACT_SEQUENCE = SequenceParams(epochs=1)
 
 
 def _split_tables(spark: SparkSession, tables_dir: str, settings: PipelineSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -49,6 +54,52 @@ def sequence_windows(spark: SparkSession, tables_dir: str, settings: PipelineSet
     return sequences.sequence_windows(design, settings.sequence.length)
 
 
+def _sequence_design(spark: SparkSession, tables_dir: str, settings: PipelineSettings) -> DataFrame:
+    """Design rows with the fit, validation and test split, stored once for the epochs to reread."""
+    ft = cut_lineage(build_features(spark, tables_dir, settings), "features")
+    scaler = fit_scaler(splits.train_rows(ft, settings), features.feature_names(settings))
+    design = build_design_matrix(splits.with_split(ft, settings, validation=True), scaler)
+    return cut_lineage(design.select("zone_id", "time_window", "split", "label", "scaled"), "sequence-design")
+
+
+def _sequence_store(spark: SparkSession, tables_dir: str, params: SequenceParams, settings: PipelineSettings) -> str:
+    """Model-store folder of the recurrent forecaster fitted on these inputs and settings."""
+    key = zlib.crc32(repr((os.path.abspath(tables_dir), params, settings)).encode())
+    return os.path.join(storage_root(spark), f"sequence-model-{key:08x}")
+
+
+def fitted_sequence_model(
+    spark: SparkSession, tables_dir: str, params: SequenceParams = COMPACT_SEQUENCE, force: bool = False, settings: PipelineSettings = DEFAULT
+) -> tuple[seq.SequenceModel, DataFrame]:
+    """The stored recurrent forecaster for these inputs, fitting and storing it if absent.
+
+    Returns the model and the design rows it was fitted on.
+    """
+    design = _sequence_design(spark, tables_dir, settings)
+    store = _sequence_store(spark, tables_dir, params, settings)
+    current = stages.current_version(spark, store)
+    if current is not None and not force:
+        return seq.load_sequence_model(spark, current), design
+    part = lambda name: design.where(F.col("split") == name)
+    model = seq.fit_sequence_model(part("fit"), part("validation"), len(features.feature_names(settings)), params)
+    version = stages.new_version_name()
+    seq.save_sequence_model(spark, model, os.path.join(store, version))
+    stages.publish_version(spark, store, version)
+    return model, design
+
+
+def sequence_model_fit(spark: SparkSession, tables_dir: str, params: SequenceParams = COMPACT_SEQUENCE, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Fit (or reuse) the recurrent forecaster; one row per epoch with its losses."""
+    model, _ = fitted_sequence_model(spark, tables_dir, params, settings=settings)
+    return model.history_frame(spark)
+
+
+def sequence_forecast(spark: SparkSession, tables_dir: str, params: SequenceParams = COMPACT_SEQUENCE, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Score every test sequence with the stored (or newly fitted) recurrent forecaster."""
+    model, design = fitted_sequence_model(spark, tables_dir, params, settings=settings)
+    return seq.sequence_forecast(design.where(F.col("split") == "test"), model)
+
+
 def linear_forecast(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     _, train, test = _split_tables(spark, tables_dir, settings)
     model = fc.fit_linear(train, features.feature_names(settings))
