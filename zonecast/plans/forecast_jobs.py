@@ -145,9 +145,35 @@ def failure_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or fresh_folder(spark, "failure-report")
     tf = TableFolder(tables_dir)
-    stages.write_stage(flagged_errors(spark, tables_dir), os.path.join(out_dir, "errors"), partition_by=["model"])
+    store_failure_report(spark, flagged_errors(spark, tables_dir), tf.zones(spark), out_dir)
+    stored = stages.read_stage(spark, os.path.join(out_dir, "zone_report"))
+    return stored.select(
+        "run_id",
+        "model",
+        "zone_id",
+        "total_predictions",
+        "failures",
+        "failure_rate",
+        "mean_abs_error",
+        "mean_demand",
+        "max_error",
+        "Zone",
+        "Borough",
+    )
+
+
+def store_failure_report(
+    spark: SparkSession, flagged: DataFrame, zones: DataFrame, out_dir: str, charts: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Write the flagged error table, then every report table read back from it.
+
+    The error table is partitioned by model; the reports read the stored
+    table, so the thresholds behind the flags are computed once.  With
+    ``charts`` the tables behind the failure charts are stored too.  Returns
+    the stored error table and the names of all stored tables.
+    """
+    stages.write_stage(flagged, os.path.join(out_dir, "errors"), partition_by=["model"])
     errors = stages.read_stage(spark, os.path.join(out_dir, "errors"))
-    zones = tf.zones(spark)
     zone_report = slices.attach_zone_names(slices.failures_by_zone(errors), zones)
     stages.write_stage(zone_report, os.path.join(out_dir, "zone_report"), partition_by=["model"])
     tables = {
@@ -161,19 +187,17 @@ def failure_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         "overlap": overlap.failure_overlap(errors),
         "model_failure_counts": overlap.model_failure_counts(errors),
     }
+    if charts:
+        tables.update(
+            {
+                "by_borough": slices.failures_by_borough(errors, zones),
+                "heatmap": slices.failure_heatmap(errors),
+                "error_histogram": slices.error_histogram(errors),
+                "monthly_error_trend": slices.monthly_error_trend(errors),
+                "actual_vs_predicted": slices.actual_vs_predicted_sample(errors),
+                "worst_predictions": slices.worst_predictions(errors),
+            }
+        )
     for name, df in tables.items():
         stages.write_stage(df, os.path.join(out_dir, name))
-    stored = stages.read_stage(spark, os.path.join(out_dir, "zone_report"))
-    return stored.select(
-        "run_id",
-        "model",
-        "zone_id",
-        "total_predictions",
-        "failures",
-        "failure_rate",
-        "mean_abs_error",
-        "mean_demand",
-        "max_error",
-        "Zone",
-        "Borough",
-    )
+    return errors, ["errors", "zone_report", *tables]

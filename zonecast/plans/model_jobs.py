@@ -54,9 +54,10 @@ def sequence_windows(spark: SparkSession, tables_dir: str, settings: PipelineSet
     return sequences.sequence_windows(design, settings.sequence.length)
 
 
-def _sequence_design(spark: SparkSession, tables_dir: str, settings: PipelineSettings) -> DataFrame:
+def _sequence_design(spark: SparkSession, tables_dir: str, settings: PipelineSettings, ft: DataFrame | None = None) -> DataFrame:
     """Design rows with the fit, validation and test split, stored once for the epochs to reread."""
-    ft = cut_lineage(build_features(spark, tables_dir, settings), "features")
+    if ft is None:
+        ft = cut_lineage(build_features(spark, tables_dir, settings), "features")
     scaler = fit_scaler(splits.train_rows(ft, settings), features.feature_names(settings))
     design = build_design_matrix(splits.with_split(ft, settings, validation=True), scaler)
     return cut_lineage(design.select("zone_id", "time_window", "split", "label", "scaled"), "sequence-design")
@@ -69,13 +70,19 @@ def _sequence_store(spark: SparkSession, tables_dir: str, params: SequenceParams
 
 
 def fitted_sequence_model(
-    spark: SparkSession, tables_dir: str, params: SequenceParams = COMPACT_SEQUENCE, force: bool = False, settings: PipelineSettings = DEFAULT
+    spark: SparkSession,
+    tables_dir: str,
+    params: SequenceParams = COMPACT_SEQUENCE,
+    force: bool = False,
+    settings: PipelineSettings = DEFAULT,
+    feature_rows: DataFrame | None = None,
 ) -> tuple[seq.SequenceModel, DataFrame]:
     """The stored recurrent forecaster for these inputs, fitting and storing it if absent.
 
-    Returns the model and the design rows it was fitted on.
+    ``feature_rows`` is the feature table when the caller has it stored
+    already.  Returns the model and the design rows it was fitted on.
     """
-    design = _sequence_design(spark, tables_dir, settings)
+    design = _sequence_design(spark, tables_dir, settings, feature_rows)
     store = _sequence_store(spark, tables_dir, params, settings)
     current = stages.current_version(spark, store)
     if current is not None and not force:
