@@ -165,24 +165,49 @@ def load_models(spark: SparkSession, out_dir: str) -> tuple[fc.LinearForecaster,
     return fc.LinearForecaster(linear, scaler), fc.ForestForecaster(forest, tuple(r[1] for r in order))
 
 
-def model_store(spark: SparkSession, tables_dir: str, forest: ForestParams = COMPACT_FOREST, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    """Fit, save, load back and rescore: per model, rows scored and the largest difference."""
+def model_store(
+    spark: SparkSession,
+    tables_dir: str,
+    forest: ForestParams = COMPACT_FOREST,
+    sequence: SequenceParams | None = COMPACT_SEQUENCE,
+    settings: PipelineSettings = DEFAULT,
+) -> DataFrame:
+    """Fit, save, load back and rescore: per model, rows scored and the largest difference.
+
+    Covers both regressors with the scaler and, unless ``sequence`` is None,
+    the recurrent forecaster's weights.
+    """
     out_dir = fresh_folder(spark, "model-store")
     names = features.feature_names(settings)
-    _, train, test = _split_tables(spark, tables_dir, settings)
+    ft, train, test = _split_tables(spark, tables_dir, settings)
     linear = fc.fit_linear(train, names)
     forest_model = fc.fit_forest(train, names, forest)
     save_models(spark, out_dir, linear, forest_model)
     linear2, forest2 = load_models(spark, out_dir)
-    parts = []
+    keys = ["zone_id", "time_window"]
+    pairs = []
     for name, a, b in (("linear_regression", linear, linear2), ("random_forest", forest_model, forest2)):
-        pa = a.raw_predictions(test).select("zone_id", "time_window", F.col("y_pred_raw").alias("a"))
-        pb = b.raw_predictions(test).select("zone_id", "time_window", F.col("y_pred_raw").alias("b"))
-        parts.append(
-            pa.join(pb, ["zone_id", "time_window"]).agg(
-                F.lit(name).alias("model"),
-                F.count(F.lit(1)).alias("n_rows"),
-                F.max(F.abs(F.col("a") - F.col("b"))).alias("max_abs_difference"),
-            )
+        pa = a.raw_predictions(test).select(*keys, F.col("y_pred_raw").alias("a"))
+        pb = b.raw_predictions(test).select(*keys, F.col("y_pred_raw").alias("b"))
+        pairs.append((name, pa, pb))
+    if sequence is not None:
+        lstm, design = fitted_sequence_model(spark, tables_dir, sequence, settings=settings, feature_rows=ft)
+        folder = os.path.join(out_dir, "models", "lstm")
+        seq.save_sequence_model(spark, lstm, folder)
+        lstm2 = seq.load_sequence_model(spark, folder)
+        test_rows = design.where(F.col("split") == "test")
+        pa = seq.sequence_forecast(test_rows, lstm).select(*keys, F.col("y_pred").alias("a"))
+        pb = seq.sequence_forecast(test_rows, lstm2).select(*keys, F.col("y_pred").alias("b"))
+        pairs.append(("lstm", pa, pb))
+    parts = [
+        pa.join(pb, keys).agg(
+            F.lit(name).alias("model"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max(F.abs(F.col("a") - F.col("b"))).alias("max_abs_difference"),
         )
-    return parts[0].unionByName(parts[1])
+        for name, pa, pb in pairs
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
