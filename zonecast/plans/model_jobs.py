@@ -169,13 +169,13 @@ def model_store(
     spark: SparkSession,
     tables_dir: str,
     forest: ForestParams = COMPACT_FOREST,
-    sequence: SequenceParams | None = COMPACT_SEQUENCE,
+    sequence: SequenceParams | None = None,
     settings: PipelineSettings = DEFAULT,
 ) -> DataFrame:
     """Fit, save, load back and rescore: per model, rows scored and the largest difference.
 
-    Covers both regressors with the scaler and, unless ``sequence`` is None,
-    the recurrent forecaster's weights.
+    Covers both regressors with the scaler and, given ``sequence`` settings,
+    the recurrent forecaster's weights too (which costs its training).
     """
     out_dir = fresh_folder(spark, "model-store")
     names = features.feature_names(settings)
