@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.packing import pack_documents
 from zonecast.llm.simhash import near_copy_groups
+from zonecast.llm.suffix_model import score_documents
 from zonecast.llm.token_files import read_token_files, write_token_files
 from zonecast.session import fresh_folder
 
@@ -38,3 +39,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint all documents and name the near-copy group of each."""
     return near_copy_groups(read(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by a model learned from six sevenths of them, chosen by checksum of doc_id."""
+    return score_documents(read(spark, tables_dir, "documents"), held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
