@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.llm.decontamination import benchmark_matches
 from zonecast.llm.packing import pack_documents
+from zonecast.llm.personal_data import PATTERNS, personal_spans
 from zonecast.llm.simhash import near_copy_groups
 from zonecast.llm.suffix_model import score_documents
 from zonecast.llm.token_files import read_token_files, write_token_files
+from zonecast.llm.toxicity import Chain, fit_chain, flag_texts
 from zonecast.session import fresh_folder
 
 
@@ -44,3 +47,26 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a model learned from six sevenths of them, chosen by checksum of doc_id."""
     return score_documents(read(spark, tables_dir, "documents"), held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def toxicity_chain(spark: SparkSession, tables_dir: str) -> Chain:
+    """The chain of all text jobs: junk first, then toxic texts, learned from the table of labels."""
+    return fit_chain(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), {"junk": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
+
+
+def toxic_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give all documents their probabilities of being junk and toxic, and flag the toxic ones."""
+    return flag_texts(read(spark, tables_dir, "documents"), toxicity_chain(spark, tables_dir))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List all documents that hold benchmark items."""
+    return benchmark_matches(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and place the personal data in all documents."""
+    found = personal_spans(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(line(F.col("exact")), 256).alias("base_sha256"), line(F.concat("exact", "added")).alias("spans"))
