@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.decontamination import benchmark_matches
+from zonecast.llm.neighbours import nearest
 from zonecast.llm.packing import pack_documents
 from zonecast.llm.personal_data import PATTERNS, personal_spans
 from zonecast.llm.simhash import near_copy_groups
@@ -70,3 +71,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, PATTERNS), F.sha2(line(F.col("exact")), 256).alias("base_sha256"), line(F.concat("exact", "added")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 20 nearest of all vectors for every twentieth one."""
+    return nearest(read(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 20 == 0, k=20)
