@@ -11,6 +11,7 @@ from zonecast.llm.decontamination import benchmark_matches
 from zonecast.llm.neighbours import nearest
 from zonecast.llm.packing import pack_documents
 from zonecast.llm.personal_data import PATTERNS, personal_spans
+from zonecast.llm.repeats import remove_repeats
 from zonecast.llm.simhash import near_copy_groups
 from zonecast.llm.suffix_model import score_documents
 from zonecast.llm.token_files import read_token_files, write_token_files
@@ -76,3 +77,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the 20 nearest of all vectors for every twentieth one."""
     return nearest(read(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 400 bytes and more that repeat, and list what is left of each document by checksum."""
+    cut = remove_repeats(read(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
