@@ -15,7 +15,7 @@ MARK = "\x01"
 #: Words encoded in one call; the tokenizer slows down on long inputs.
 TOGETHER = 64
 #: Words whose ids a worker remembers between batches before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: The split pattern of tokenizers that keep runs of letters apart from all else.
 LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 

@@ -15,9 +15,9 @@ from zonecast.session import cut_lineage
 #: Bytes whose hash marks a place in a window.
 ANCHOR = 64
 #: Bytes of text that one suffix array covers, if no group of segments is larger.
-SHARD = 1 << 21
-#: Bytes of text looked at together.
-SLICE = 1 << 22
+SHARD = 1 << 19
+#: Bytes of text looked at together; the arrays for them fit a processor's cache.
+SLICE = 1 << 17
 ODD = 0x9E3779B97F4A7C15
 
 

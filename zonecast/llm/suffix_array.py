@@ -37,6 +37,8 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
 
 def _nth(symbols: np.ndarray) -> np.ndarray:
     """How many equal symbols stand before each."""
+    if len(symbols) and symbols.max() < 1 << 16:
+        symbols = symbols.astype(np.uint16)  # sorted by digits, which is faster
     order = np.argsort(symbols, kind="stable")
     ordered = symbols[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
