@@ -37,7 +37,7 @@ def shap_importance(flagged: DataFrame, n: int = 20, failures_only: bool = False
 
 
 def shap_failure_comparison(flagged: DataFrame) -> DataFrame:
-    """Mean |SHAP| on normal and on failing rows, and their ratio (normal floored at 1e-10)."""
+    """Mean |SHAP| on normal and on failing rows, and their ratio (normal floored at 1e-10; null without normal rows)."""
     fail = F.col("is_failure") == 1
     agg = flagged.groupBy("model", "feature").agg(
         F.avg(F.when(~fail, F.abs("shap_value"))).alias("normal_mean_shap"),
@@ -51,7 +51,7 @@ def shap_failure_comparison(flagged: DataFrame) -> DataFrame:
         "feature",
         "normal_mean_shap",
         "failure_mean_shap",
-        (F.col("failure_mean_shap") / F.greatest(F.col("normal_mean_shap"), F.lit(1e-10))).alias("importance_ratio"),
+        F.when(F.col("normal_mean_shap").isNotNull(), F.col("failure_mean_shap") / F.greatest("normal_mean_shap", F.lit(1e-10))).alias("importance_ratio"),
     )
 
 

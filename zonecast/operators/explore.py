@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import day_name, day_of_week, hour
-from zonecast.operators.quantiles import approx_percentiles, exact_percentiles
+from zonecast.operators.quantiles import approx_percentiles
 
 # Percentiles reported for positive demand.
 NONZERO_PERCENTILES = (25, 50, 75, 90, 95, 99)
@@ -33,17 +33,19 @@ def zero_demand_share(panel: DataFrame) -> DataFrame:
 
 
 def describe_demand(panel: DataFrame) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of ``trip_count``."""
-    keyed = panel.select(F.lit(0).alias("_g"), "trip_count")
-    moments = keyed.groupBy("_g").agg(
+    """Count, mean, sample std, min, exact quartiles and max of ``trip_count``.
+
+    Trip counts are small integers, so each task keeps a count for each
+    distinct value, and one pass finds the exact quartiles.
+    """
+    return panel.agg(
         F.count("trip_count").alias("n"),
         F.avg("trip_count").alias("mean"),
         F.stddev_samp("trip_count").alias("std"),
         F.min("trip_count").alias("min"),
         F.max("trip_count").alias("max"),
-    )
-    quartiles = exact_percentiles(keyed, ["_g"], "trip_count", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return moments.join(quartiles.drop("n"), "_g").select("n", "mean", "std", "min", "p25", "p50", "p75", "max")
+        *(F.percentile("trip_count", p / 100).alias(f"p{p}") for p in (25, 50, 75)),
+    ).select("n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def demand_by_hour(panel: DataFrame) -> DataFrame:
@@ -84,7 +86,11 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 100, group: Seq
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     binned = data.select(*g, F.col(value).cast("double").alias("_x")).join(rng, g)
-    idx = F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int")
+    # The quotient may round across an edge, so the guess is checked against the edges as reported.
+    guess = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w"))
+    edge = lambda i: F.col("_lo") + i * F.col("_w")
+    idx = F.when(F.col("_x") >= edge(guess + 1), guess + 1).when(F.col("_x") < edge(guess), guess - 1).otherwise(guess)
+    idx = F.greatest(F.least(idx, F.lit(bins - 1)), F.lit(0)).cast("int")
     counts = binned.groupBy(*g, idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     slots = rng.select(*g, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = slots.join(counts, [*g, "bin"], "left").select(
@@ -104,8 +110,8 @@ def demand_histogram(panel: DataFrame, bins: int = 100, nonzero: bool = False) -
 
 def nonzero_percentiles(panel: DataFrame, percentiles: Sequence[int] = NONZERO_PERCENTILES) -> DataFrame:
     """Exact interpolated percentiles of positive demand, one row per percentile."""
-    positive = panel.where(F.col("trip_count") > 0).select(F.lit(0).alias("_g"), "trip_count")
-    pct = exact_percentiles(positive, ["_g"], "trip_count", {f"p{p}": p / 100.0 for p in percentiles})
+    positive = panel.where(F.col("trip_count") > 0)
+    pct = positive.agg(*(F.percentile("trip_count", p / 100).alias(f"p{p}") for p in percentiles))
     stacked = pct.select(
         F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"p{p}").alias("value")) for p in percentiles])).alias("s")
     )

@@ -79,7 +79,7 @@ def split_summary(features: DataFrame, settings: PipelineSettings = PipelineSett
 
 def filter_zones(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``zone_id`` is in ``zones`` (a semi join: repeats add nothing)."""
-    return df.join(zones.select("zone_id"), "zone_id", "left_semi")
+    return df.join(zones.select("zone_id"), "zone_id", "left_semi").select(*df.columns)
 
 
 def seeded_order(seed: int, *keys: str) -> Column:

@@ -278,8 +278,9 @@ DEMAND_HISTOGRAM_SQL = _with(PANEL_CTE) + """
     FROM panel
 ),
 b AS (
-    SELECT CAST(least(floor((trip_count - lo) / ((hi - lo) / 100.0)), 99) AS INTEGER) AS bin, count(*) AS n
-    FROM panel, rng GROUP BY 1
+    SELECT i AS bin, sum(c) AS n
+    FROM (SELECT trip_count, count(*) AS c FROM panel GROUP BY 1), rng, range(0, 100) r(i)
+    WHERE trip_count >= lo + i * ((hi - lo) / 100.0) AND (i = 99 OR trip_count < lo + (i + 1) * ((hi - lo) / 100.0)) GROUP BY 1
 )
 SELECT CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / 100.0) AS lower, lo + (i + 1) * ((hi - lo) / 100.0) AS upper,
        CAST(coalesce(b.n, 0) AS BIGINT) AS n

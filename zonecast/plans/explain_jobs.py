@@ -24,7 +24,7 @@ from zonecast.models.design import assemble
 from zonecast.operators import features, splits
 from zonecast.operators.errors import prediction_errors
 from zonecast.plans.demand_jobs import build_features
-from zonecast.plans.model_jobs import COMPACT_FOREST, _split_tables
+from zonecast.plans.model_jobs import _split_tables
 from zonecast.session import cut_lineage, fresh_folder
 from zonecast.settings import ForestParams, PipelineSettings
 
@@ -43,7 +43,7 @@ def explain(
     tables_dir: str,
     n_rows: int = 5000,
     seed: int = 42,
-    forest: ForestParams = COMPACT_FOREST,
+    forest: ForestParams = ForestParams(),
     settings: PipelineSettings = DEFAULT,
 ) -> Explanation:
     names = features.feature_names(settings)
@@ -57,7 +57,7 @@ def explain(
     sample = splits.sample_rows(test, n_rows, seed)
     explained = cut_lineage(test.join(sample, ["zone_id", "time_window"], "left_semi"), "explained-rows")
     lin = linear_attributions(
-        explained, list(linear.model.coefficients.toArray()), float(linear.model.intercept), linear.scaler
+        explained, linear.model.coefficients.tolist(), linear.model.intercept, linear.scaler
     )
     model_dir = fresh_folder(spark, "forest")
     forest_model.model.write().save(model_dir)
@@ -72,10 +72,10 @@ def linear_shap(spark: SparkSession, tables_dir: str, settings: PipelineSettings
     _, train, test = _split_tables(spark, tables_dir, settings)
     linear = fc.fit_linear(train, names)
     explained = test.join(splits.sample_rows(test, 5000, 42), ["zone_id", "time_window"], "left_semi")
-    return linear_attributions(explained, list(linear.model.coefficients.toArray()), float(linear.model.intercept), linear.scaler)
+    return linear_attributions(explained, linear.model.coefficients.tolist(), linear.model.intercept, linear.scaler)
 
 
-def tree_shap(spark: SparkSession, tables_dir: str, forest: ForestParams = COMPACT_FOREST, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def tree_shap(spark: SparkSession, tables_dir: str, forest: ForestParams = ForestParams(), settings: PipelineSettings = DEFAULT) -> DataFrame:
     names = features.feature_names(settings)
     _, train, test = _split_tables(spark, tables_dir, settings)
     model = fc.fit_forest(train, names, forest)
@@ -101,8 +101,8 @@ def kernel_shap(spark: SparkSession, tables_dir: str, n_rows: int = 5000, k: int
     background = np.array([list(r["features"]) for r in centroids], dtype=float)
     weights = np.array([r["weight"] for r in centroids], dtype=float)
     scaler = linear.scaler
-    coef = np.asarray(linear.model.coefficients.toArray()) / np.asarray(scaler.scales)
-    intercept = float(linear.model.intercept) - float(coef @ np.asarray(scaler.means))
+    coef = linear.model.coefficients / np.asarray(scaler.scales)
+    intercept = linear.model.intercept - float(coef @ np.asarray(scaler.means))
     return kernel_attributions(explained, LinearFunction(coef, intercept), background, weights, names, "linear_regression", seed=seed)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.operators import errors as err
 from zonecast.operators import metrics, overlap, slices
@@ -129,7 +130,7 @@ def predictions_wide(spark: SparkSession, tables_dir: str, out_dir: str | None =
     wide = metrics.predictions_wide(TableFolder(tables_dir).forecasts(spark))
     stages.write_stage(wide, out_dir, partition_by=["run_id"])
     return stages.read_stage(spark, out_dir).select(
-        "run_id", "zone_id", "time_window", "y_true", "pred_linear_regression", "pred_random_forest", "pred_lstm"
+        F.col("run_id").cast("long"), "zone_id", "time_window", "y_true", "pred_linear_regression", "pred_random_forest", "pred_lstm"
     )
 
 

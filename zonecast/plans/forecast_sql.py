@@ -174,8 +174,9 @@ ERROR_HISTOGRAM_SQL = _w(FLAGGED_CTE) + """
     FROM fe GROUP BY run_id, model
 ),
 b AS (
-    SELECT fe.run_id, fe.model, CAST(least(floor((abs_error - lo) / ((hi - lo) / 100.0)), 99) AS INTEGER) AS bin, count(*) AS n
-    FROM fe JOIN rng ON rng.run_id = fe.run_id AND rng.model = fe.model GROUP BY ALL
+    SELECT fe.run_id, fe.model, i AS bin, count(*) AS n
+    FROM fe JOIN rng ON rng.run_id = fe.run_id AND rng.model = fe.model CROSS JOIN range(0, 100) r(i)
+    WHERE abs_error >= lo + i * ((hi - lo) / 100.0) AND (i = 99 OR abs_error < lo + (i + 1) * ((hi - lo) / 100.0)) GROUP BY ALL
 )
 SELECT rng.run_id, rng.model, CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / 100.0) AS lower,
        lo + (i + 1) * ((hi - lo) / 100.0) AS upper, CAST(coalesce(b.n, 0) AS BIGINT) AS n, p85, p99
@@ -205,7 +206,7 @@ SELECT run_id, zone_id, time_window FROM sk WHERE n_failing = n_models
 """
 
 ANY_FAILURES_SQL = _w(FLAGGED_CTE, SHARED_KEYS_CTE) + """
-SELECT run_id, zone_id, time_window, CAST(n_failing AS BIGINT) AS n_models FROM sk WHERE n_failing >= 1
+SELECT run_id, zone_id, time_window, CAST(n_failing AS BIGINT) AS n_models FROM pk WHERE n_scored = n_models AND n_failing >= 1
 """
 
 FAILURE_OVERLAP_SQL = _w(FLAGGED_CTE, SHARED_KEYS_CTE) + """

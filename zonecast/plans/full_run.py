@@ -41,8 +41,8 @@ def full_run(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    forest: ForestParams = model_jobs.COMPACT_FOREST,
-    sequence: SequenceParams | None = model_jobs.COMPACT_SEQUENCE,
+    forest: ForestParams = ForestParams(),
+    sequence: SequenceParams | None = SequenceParams(),
     explain_rows: int = 5000,
     settings: PipelineSettings = DEFAULT,
 ) -> DataFrame:
@@ -115,7 +115,7 @@ def full_run(
 
     # Attributions of the linear and forest forecasts on one seeded sample.
     explained = test.join(splits.sample_rows(test, explain_rows, settings.seed), ["zone_id", "time_window"], "left_semi")
-    lin = linear_shap(explained, list(linear.model.coefficients.toArray()), float(linear.model.intercept), linear.scaler)
+    lin = linear_shap(explained, linear.model.coefficients.tolist(), linear.model.intercept, linear.scaler)
     tree = tree_shap(explained, forest_trees(spark, os.path.join(models_dir, "random_forest")), names)
     attr_dir = os.path.join(out_dir, "attributions")
     stages.write_stage(lin.unionByName(tree), os.path.join(attr_dir, "values"), partition_by=["model"])

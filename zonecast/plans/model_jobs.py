@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +19,6 @@ from zonecast.settings import ForestParams, PipelineSettings, SequenceParams
 from zonecast.sources import stages
 
 DEFAULT = PipelineSettings()
-# A forest small enough to fit a year of 263 zones in about a minute on one
-# machine; the library default is the full 200 trees of depth 20.
-COMPACT_FOREST = ForestParams(num_trees=20, max_depth=10)
-# One epoch over every zone's sequences takes several minutes on one machine;
-# the library default is the full budget of 30 epochs with early stopping.
-COMPACT_SEQUENCE = SequenceParams(epochs=1)
 
 
 def _split_tables(spark: SparkSession, tables_dir: str, settings: PipelineSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -72,7 +66,7 @@ def _sequence_store(spark: SparkSession, tables_dir: str, params: SequenceParams
 def fitted_sequence_model(
     spark: SparkSession,
     tables_dir: str,
-    params: SequenceParams = COMPACT_SEQUENCE,
+    params: SequenceParams = SequenceParams(),
     force: bool = False,
     settings: PipelineSettings = DEFAULT,
     feature_rows: DataFrame | None = None,
@@ -95,13 +89,13 @@ def fitted_sequence_model(
     return model, design
 
 
-def sequence_model_fit(spark: SparkSession, tables_dir: str, params: SequenceParams = COMPACT_SEQUENCE, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def sequence_model_fit(spark: SparkSession, tables_dir: str, params: SequenceParams = SequenceParams(), settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Fit (or reuse) the recurrent forecaster; one row per epoch with its losses."""
     model, _ = fitted_sequence_model(spark, tables_dir, params, settings=settings)
     return model.history_frame(spark)
 
 
-def sequence_forecast(spark: SparkSession, tables_dir: str, params: SequenceParams = COMPACT_SEQUENCE, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def sequence_forecast(spark: SparkSession, tables_dir: str, params: SequenceParams = SequenceParams(), settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Score every test sequence with the stored (or newly fitted) recurrent forecaster."""
     model, design = fitted_sequence_model(spark, tables_dir, params, settings=settings)
     return seq.sequence_forecast(design.where(F.col("split") == "test"), model)
@@ -113,7 +107,7 @@ def linear_forecast(spark: SparkSession, tables_dir: str, settings: PipelineSett
     return fc.scored("linear_regression", model.raw_predictions(test))
 
 
-def forest_forecast(spark: SparkSession, tables_dir: str, params: ForestParams = COMPACT_FOREST, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def forest_forecast(spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams(), settings: PipelineSettings = DEFAULT) -> DataFrame:
     _, train, test = _split_tables(spark, tables_dir, settings)
     model = fc.fit_forest(train, features.feature_names(settings), params)
     return fc.scored("random_forest", model.raw_predictions(test))
@@ -123,7 +117,7 @@ def model_comparison(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    forest: ForestParams = COMPACT_FOREST,
+    forest: ForestParams = ForestParams(),
     settings: PipelineSettings = DEFAULT,
 ) -> DataFrame:
     """Fit both forecasters, store test predictions side by side, metrics and models.
@@ -148,8 +142,8 @@ def model_comparison(
 
 
 def save_models(spark: SparkSession, out_dir: str, linear: fc.LinearForecaster, forest: fc.ForestForecaster) -> None:
-    """Store both regressors with Spark's own persistence and the scaler as a table."""
-    linear.model.write().overwrite().save(os.path.join(out_dir, "models", "linear_regression"))
+    """Store the forest with Spark's own persistence, and the linear model and the scaler as tables."""
+    linear.model.to_frame(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "models", "linear_regression"))
     forest.model.write().overwrite().save(os.path.join(out_dir, "models", "random_forest"))
     linear.scaler.to_frame(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "models", "scaler"))
     spark.createDataFrame([(i + 1, f) for i, f in enumerate(forest.features)], "position INT, feature STRING").write.mode(
@@ -159,7 +153,7 @@ def save_models(spark: SparkSession, out_dir: str, linear: fc.LinearForecaster,
 
 def load_models(spark: SparkSession, out_dir: str) -> tuple[fc.LinearForecaster, fc.ForestForecaster]:
     scaler = Scaler.from_frame(spark.read.parquet(os.path.join(out_dir, "models", "scaler")))
-    linear = LinearRegressionModel.load(os.path.join(out_dir, "models", "linear_regression"))
+    linear = fc.LeastSquares.from_frame(spark.read.parquet(os.path.join(out_dir, "models", "linear_regression")))
     forest = RandomForestRegressionModel.load(os.path.join(out_dir, "models", "random_forest"))
     order = sorted(spark.read.parquet(os.path.join(out_dir, "models", "forest_features")).collect(), key=lambda r: r[0])
     return fc.LinearForecaster(linear, scaler), fc.ForestForecaster(forest, tuple(r[1] for r in order))
@@ -168,14 +162,14 @@ def load_models(spark: SparkSession, out_dir: str) -> tuple[fc.LinearForecaster,
 def model_store(
     spark: SparkSession,
     tables_dir: str,
-    forest: ForestParams = COMPACT_FOREST,
-    sequence: SequenceParams | None = None,
+    forest: ForestParams = ForestParams(),
+    sequence: SequenceParams | None = SequenceParams(),
     settings: PipelineSettings = DEFAULT,
 ) -> DataFrame:
     """Fit, save, load back and rescore: per model, rows scored and the largest difference.
 
-    Covers both regressors with the scaler and, given ``sequence`` settings,
-    the recurrent forecaster's weights too (which costs its training).
+    Covers both regressors with the scaler and, unless ``sequence`` is None,
+    the recurrent forecaster's weights.
     """
     out_dir = fresh_folder(spark, "model-store")
     names = features.feature_names(settings)
