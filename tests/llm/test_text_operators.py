@@ -156,6 +156,16 @@ def test_scores_match_plain_counts(docs, empty, texts):
     assert score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_the_word_before_tells_the_next(spark):
+    # Made-up texts in which each word fixes the one after it, or none does.
+    chained = [(i, " ".join(WORDS[(i + k) % len(WORDS)] for k in range(40))) for i in range(60)]
+    free = [(100 + i, prose(i, 40)) for i in range(60)]
+    for rows, least, most in ((chained, 0.5, 2), (free, -0.1, 0.1)):
+        scored = score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), F.col("doc_id") % 7 == 2).where("held_out")
+        gain = scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+        assert least < gain < most
+
+
 def test_benchmark_items_with_new_values_are_found(spark, docs, empty):
     item = "the trader sold 12 crates and then 12 more before noon while Berta counted 30 coins for them"
     benchmark = spark.createDataFrame([(1, item, 0), (2, None, 0), (3, "too short", 0)], "item_id long, text string, doc_id int")

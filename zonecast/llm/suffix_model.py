@@ -1,10 +1,14 @@
-"""A language model over the letters of words, kept as a probabilistic suffix tree."""
+"""A language model over words and their letters, kept as probabilistic suffix trees.
+
+A word's state is the word before it, if that one changes what follows, and
+else the empty context.  There, the letters' own tree stands in for rare words.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,10 @@ from zonecast.session import cut_lineage
 EDGE = 0x20
 #: Bytes of text whose words share one list.
 BLOCK = 1 << 24
+#: Training words for which one more task group counts followers.
+GROUP_WORDS = 1 << 18
+#: Bits that number a leading word; the other bits of 64 hold the next word's hash.
+LEADING_BITS = 17
 
 
 class SuffixTree:
@@ -149,7 +157,57 @@ def fit_suffix_tree(words: DataFrame, depth: int = 6, least_share: float = 5e-5,
     return SuffixTree({c: n for c, n in counts.items() if all(c[i:] in counts for i in range(len(c)))}, divergence)
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+class Followers:
+    """Where words follow leading ones in a block of texts, and which distinct pairs they form.
+
+    ``leading`` holds the ascending hashes of the leading words, ``codes`` the
+    texts' words by number, ``sizes`` how many each text has, and ``hashes``
+    those of the words.  Pairs come in the order of the ``groups`` that count them.
+    """
+
+    def __init__(self, leading: np.ndarray, codes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, groups: int) -> None:
+        slots = np.minimum(np.searchsorted(leading, hashes), max(0, len(leading) - 1))
+        leads = leading[slots] == hashes if len(leading) else np.zeros(len(hashes), bool)
+        inner = np.ones(len(codes), bool)
+        inner[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+        self.places = np.flatnonzero(inner[1:] & leads[codes[:-1]]) + 1
+        pairs = slots[codes[self.places - 1]].astype(np.uint64) << np.uint64(64 - LEADING_BITS) | hashes[codes[self.places]].view(np.uint64) >> np.uint64(LEADING_BITS)
+        pairs, first, at = np.unique(pairs, return_index=True, return_inverse=True)
+        group = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
+        order = np.argsort(group, kind="stable")
+        self.pairs, self.group, self.words = pairs[order], group[order].astype(np.int64), codes[self.places[first]][order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.at = place[at]
+
+
+def slices(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of numbers, one value for each run."""
+    offsets = (np.concatenate([[0], ends]) * values.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def count_followers(rows: pa.Table) -> pa.Table:
+    """Add up one group's pairs over all blocks, and measure how each leading word shifts what follows.
+
+    Gives each block its pairs' totals.  The first row also lists, for each
+    leading word, its followers, the distinct ones, and the sum of
+    n * ln(n / p), where p is a follower's probability in the empty context.
+    """
+    joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    sizes = pc.binary_length(rows["pairs"]).to_numpy() // 8
+    pairs, first, at = np.unique(joined("pairs", "<u8"), return_index=True, return_inverse=True)
+    n = np.bincount(at, joined("n", "<u4"), minlength=len(pairs))
+    seen = n > 0
+    shift = n[seen] * (np.log(n[seen]) - log(10) * joined("alone", "<f4")[first][seen])
+    leads, lead = np.unique((pairs[seen] >> np.uint64(64 - LEADING_BITS)).astype(np.int64), return_inverse=True)
+    sums = [{"lead": a, "n": b, "kinds": c, "shift": d} for a, b, c, d in zip(leads.tolist(), *(np.bincount(lead, w, minlength=len(leads)).tolist() for w in (n[seen], None, shift)), strict=True)]
+    kind = pa.list_(pa.struct([("lead", pa.int64()), ("n", pa.float64()), ("kinds", pa.int64()), ("shift", pa.float64())]))
+    totals = slices(n[at].astype("<u8"), np.cumsum(sizes))
+    return pa.table([rows["block"], rows["group"], totals, pa.array([sums] + [None] * (len(rows) - 1), kind)], ["block", "group", "totals", "sums"])
+
+
+def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5, divergence: float = 0.01) -> DataFrame:
     """Score all documents by a model of those not held out, beside a plain word-count model.
 
     ``docs`` has doc_id and text; other columns are ignored.  Words are runs of
@@ -160,14 +218,19 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that training texts
     have), train_tokens, base_score (word counts plus one) and score: log10 of
-    the text's probability.  A word's probability is its share of the training
-    words, smoothed by the suffix tree's probability of its letters, which
-    weighs as much as there are distinct words; an end's is its share of the
-    training tokens.
-
-    Blocks of documents share lists of distinct words, and only these are
-    shuffled, to count them over all blocks and to bring each word's scores
-    back.
+    the text's probability.  In the empty context, a word's probability is its
+    share of the training words, smoothed by the suffix tree's probability of
+    its letters, which weighs as much as there are distinct words.  The word
+    before is a context of its own if it makes up ``least_share`` of the
+    training words (1e-5 or more, so there are at most 100,000) and its followers
+    diverge from the empty context by more than ``divergence`` nats, less what
+    chance explains.  There, the empty context weighs four times as much as the
+    context has distinct followers.  An end's probability is its share of the training
+    tokens.
+
+    Blocks of documents share lists of distinct words and pairs, and only these
+    are shuffled, to count them over all blocks and to bring the results back.
+    Pairs are told apart by 47 bits of the second word's hash.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = cut_lineage(word_blocks(docs, held_out), "word-blocks")
@@ -178,37 +241,76 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     once = listed.where("nth = 1 and count > 0").select("word", "count")
     tokens, distinct = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     texts = blocks.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0))).first()[0]
-    tree, seen, new = fit_suffix_tree(once), tokens, max(1, distinct)
+    # Each distinct word counts once, as the letters only matter for words hardly seen.
+    tree, seen, new = fit_suffix_tree(once.withColumn("count", F.lit(1).cast("long"))), tokens, max(1, distinct)
     total, distinct = tokens + texts, distinct + (texts > 0)
     end = (texts + 0.5) / (total + 1)
+    leading = np.unique(np.array([r[0] for r in once.where(F.col("count") >= max(least_share, 1e-5) * tokens).select(F.xxhash64("word")).collect()], np.int64))
+    groups = 1 + tokens // GROUP_WORDS
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             likely = np.log10((batch.column(3).to_numpy() + new * 10 ** tree.score(batch.column(2)) + 1e-300) / (seen + new))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(likely)], ["block", "place", "count", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(likely), batch.column(4)], ["block", "place", "count", "score", "hash"])
+
+    def by_number(found: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, scores and hashes of a block's words, by their numbers."""
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        order = np.argsort(found.field(0).to_numpy())
+        return tuple(found.field(k).to_numpy()[order] for k in (1, 2, 3))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                _, alone, hashes = by_number(batch.column(5)[i].values)
+                codes, sizes = np.frombuffer(batch.column(4)[i].as_py(), "<u4"), batch.column(3)[i].values.to_numpy()
+                found = Followers(leading, codes, sizes, hashes, groups)
+                if len(found.pairs):
+                    training = np.repeat(batch.column(2)[i].values.to_numpy(zero_copy_only=False), sizes)
+                    n = np.bincount(found.at, training[found.places], minlength=len(found.pairs))
+                    ends = np.append(np.flatnonzero(np.diff(found.group)) + 1, len(found.group))
+                    columns = [pa.array(found.group[ends - 1]), pa.array(np.full(len(ends), batch.column(0)[i].as_py())), *(slices(v, ends) for v in (found.pairs, n.astype("<u4"), alone[found.words].astype("<f4")))]
+                    yield pa.RecordBatch.from_arrays(columns, ["group", "block", "pairs", "n", "alone"])
+
+    scored = listed.select("block", "place", "word", "count", F.xxhash64("word").alias("hash")).mapInArrow(add_scores, "block long, place int, count long, score double, hash long")
+    scored = scored.groupBy("block").agg(F.collect_list(F.struct("place", "count", "score", "hash")).alias("found"))
+    whole = cut_lineage(blocks.select("block", "doc_ids", "training", "counts", "codes").join(scored, "block", "left"), "scored-blocks")
+    counted = whole.mapInArrow(pairs, "group long, block long, pairs binary, n binary, alone binary").groupBy("group")
+    counted = cut_lineage(counted.applyInArrow(count_followers, "block long, group long, totals binary, sums array<struct<lead: long, n: double, kinds: long, shift: double>>"), "followers")
+
+    # One row for each leading word: what follows it, and whether that differs enough.
+    held, weight = np.zeros(len(leading)), np.zeros(len(leading))
+    sums = counted.select(F.inline("sums")).groupBy("lead").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds"), F.sum("shift").alias("shift"))
+    for lead, n, kinds, shift in sums.where(F.col("shift") / F.col("n") - F.log("n") - F.col("kinds") / (2 * F.col("n")) > divergence).collect():
+        held[lead], weight[lead] = n, 4 * kinds
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = lambda c: np.log10((c + 1) / (total + distinct + 1))
         for batch in batches:
             for i in range(len(batch)):
-                doc_ids, training, counts, found = (batch.column(k)[i].values for k in (0, 1, 2, 4))
-                n = counts.to_numpy()
-                values = np.zeros((3, len(found) if found is not None else 0))
-                if len(values[0]):
-                    place, count, own = (found.field(k).to_numpy() for k in range(3))
-                    values[:, place] = base(count), own, count > 0
-                codes = np.frombuffer(batch.column(3)[i].as_py(), "<u4")
+                doc_ids, training, sizes = (batch.column(k)[i].values for k in (1, 2, 3))
+                count, alone, hashes = by_number(batch.column(5)[i].values)
+                n, codes = sizes.to_numpy(), np.frombuffer(batch.column(4)[i].as_py(), "<u4")
+                values = np.stack([base(count), alone, count > 0])[:, codes]
+                found = Followers(leading, codes, n, hashes, groups)
+                if len(found.pairs):
+                    parts = sorted((x["group"], x["totals"]) for x in batch.column(6)[i].as_py())
+                    n_pair = np.frombuffer(b"".join(x[1] for x in parts), "<u8")
+                    lead = (found.pairs >> np.uint64(64 - LEADING_BITS)).astype(np.int64)
+                    own, n_lead, w = alone[found.words], held[lead], weight[lead]
+                    kept = w > 0
+                    own[kept] += np.log10((n_pair[kept] * 10 ** -np.maximum(own[kept], -300) + w[kept]) / (n_lead[kept] + w[kept]))
+                    values[1, found.places] = own[found.at]
                 ends = np.concatenate([[0], np.cumsum(n)])
                 filled = n > 0
                 sums = np.zeros((3, len(n)))
                 if filled.any():
-                    sums[:, filled] = np.add.reduceat(values[:, codes], ends[:-1][filled], axis=1)
-                held = ~training.to_numpy(zero_copy_only=False)
-                columns = [doc_ids, held, n + 1, sums[2].astype(np.int64) + (texts > 0), np.full(len(n), total), sums[0] + base(texts), sums[1] + n * log10(1 - end) + log10(end)]
+                    sums[:, filled] = np.add.reduceat(values, ends[:-1][filled], axis=1)
+                held_out = ~training.to_numpy(zero_copy_only=False)
+                columns = [doc_ids, held_out, n + 1, sums[2].astype(np.int64) + (texts > 0), np.full(len(n), total), sums[0] + base(texts), sums[1] + n * log10(1 - end) + log10(end)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    scored = listed.select("block", "place", "word", "count").mapInArrow(add_scores, "block long, place int, count long, score double")
-    scored = scored.groupBy("block").agg(F.collect_list(F.struct("place", "count", "score")).alias("found"))
-    whole = blocks.select("block", "doc_ids", "training", "counts", "codes").join(scored, "block", "left").select("doc_ids", "training", "counts", "codes", F.coalesce("found", F.array().cast("array<struct<place: int, count: bigint, score: double>>")).alias("found"))
-    return whole.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    back = counted.groupBy("block").agg(F.collect_list(F.struct("group", "totals")).alias("followers"))
+    return whole.join(back, "block", "left").select("block", "doc_ids", "training", "counts", "codes", "found", "followers").mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
