@@ -122,7 +122,7 @@ def word_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return rows.mapInArrow(blocks, f"block long, doc_ids array<{kind}>, training array<boolean>, counts array<long>, codes binary, words array<string>, trained array<long>")
 
 
-def fit_suffix_tree(words: DataFrame, depth: int = 6, least_share: float = 5e-5, divergence: float = 0.01) -> SuffixTree:
+def fit_suffix_tree(words: DataFrame, depth: int = 4, least_share: float = 5e-5, divergence: float = 0.01) -> SuffixTree:
     """Fit the tree to all words (columns word and count).
 
     Only contexts that hold at least ``least_share`` of all bytes are looked
@@ -157,28 +157,32 @@ def fit_suffix_tree(words: DataFrame, depth: int = 6, least_share: float = 5e-5,
     return SuffixTree({c: n for c, n in counts.items() if all(c[i:] in counts for i in range(len(c)))}, divergence)
 
 
-class Followers:
-    """Where words follow leading ones in a block of texts, and which distinct pairs they form.
+def pair_groups(pairs: np.ndarray, groups: int) -> np.ndarray:
+    """The group that counts each pair."""
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+
+
+def following(leading: np.ndarray, codes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where a word follows a leading one in its text, and a number for the two words at each.
 
     ``leading`` holds the ascending hashes of the leading words, ``codes`` the
     texts' words by number, ``sizes`` how many each text has, and ``hashes``
-    those of the words.  Pairs come in the order of the ``groups`` that count them.
+    those of the words.
     """
+    slots = np.minimum(np.searchsorted(leading, hashes), max(0, len(leading) - 1))
+    leads = leading[slots] == hashes if len(leading) else np.zeros(len(hashes), bool)
+    inner = np.ones(len(codes), bool)
+    inner[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    places = np.flatnonzero(inner[1:] & leads[codes[:-1]]) + 1
+    return places, slots[codes[places - 1]].astype(np.uint64) << np.uint64(64 - LEADING_BITS) | hashes[codes[places]].view(np.uint64) >> np.uint64(LEADING_BITS)
+
 
-    def __init__(self, leading: np.ndarray, codes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, groups: int) -> None:
-        slots = np.minimum(np.searchsorted(leading, hashes), max(0, len(leading) - 1))
-        leads = leading[slots] == hashes if len(leading) else np.zeros(len(hashes), bool)
-        inner = np.ones(len(codes), bool)
-        inner[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
-        self.places = np.flatnonzero(inner[1:] & leads[codes[:-1]]) + 1
-        pairs = slots[codes[self.places - 1]].astype(np.uint64) << np.uint64(64 - LEADING_BITS) | hashes[codes[self.places]].view(np.uint64) >> np.uint64(LEADING_BITS)
-        pairs, first, at = np.unique(pairs, return_index=True, return_inverse=True)
-        group = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        self.pairs, self.group, self.words = pairs[order], group[order].astype(np.int64), codes[self.places[first]][order]
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.at = place[at]
+def sums_by_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the last axis over consecutive runs of the given sizes."""
+    sums, filled = np.zeros((*values.shape[:-1], len(sizes))), sizes > 0
+    if filled.any():
+        sums[..., filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled], axis=-1)
+    return sums
 
 
 def slices(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -253,30 +257,41 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
             likely = np.log10((batch.column(3).to_numpy() + new * 10 ** tree.score(batch.column(2)) + 1e-300) / (seen + new))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(likely), batch.column(4)], ["block", "place", "count", "score", "hash"])
 
-    def by_number(found: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts, scores and hashes of a block's words, by their numbers."""
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
-        order = np.argsort(found.field(0).to_numpy())
-        return tuple(found.field(k).to_numpy()[order] for k in (1, 2, 3))
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's texts with their sums in the empty context, and the distinct pairs in them."""
         for batch in batches:
             for i in range(len(batch)):
-                _, alone, hashes = by_number(batch.column(5)[i].values)
-                codes, sizes = np.frombuffer(batch.column(4)[i].as_py(), "<u4"), batch.column(3)[i].values.to_numpy()
-                found = Followers(leading, codes, sizes, hashes, groups)
-                if len(found.pairs):
-                    training = np.repeat(batch.column(2)[i].values.to_numpy(zero_copy_only=False), sizes)
-                    n = np.bincount(found.at, training[found.places], minlength=len(found.pairs))
-                    ends = np.append(np.flatnonzero(np.diff(found.group)) + 1, len(found.group))
-                    columns = [pa.array(found.group[ends - 1]), pa.array(np.full(len(ends), batch.column(0)[i].as_py())), *(slices(v, ends) for v in (found.pairs, n.astype("<u4"), alone[found.words].astype("<f4")))]
-                    yield pa.RecordBatch.from_arrays(columns, ["group", "block", "pairs", "n", "alone"])
+                row = dict(zip(batch.schema.names, (c[i] for c in batch.columns), strict=True))
+                place, count, alone, hashes = (row[k].values.to_numpy() if row[k].is_valid else np.zeros(0, t) for k, t in (("place", int), ("count", int), ("score", float), ("hash", int)))
+                order = np.argsort(place)
+                count, alone, hashes = count[order], alone[order], hashes[order]
+                sizes, codes = row["counts"].values.to_numpy(), np.frombuffer(row["codes"].as_py(), "<u4")
+                training = row["training"].values.to_numpy(zero_copy_only=False)
+                base, own, known = sums_by_text(np.stack([np.log10((count + 1) / (total + distinct + 1)), alone, count > 0])[:, codes], sizes)
+                places, pairs = following(leading, codes, sizes, hashes)
+                pairs, first, at = np.unique(pairs, return_index=True, return_inverse=True)
+                owner = np.repeat(np.arange(len(sizes)), sizes)[places]
+                trained = np.bincount(at, training[owner], minlength=len(pairs))
+                lists = [row["doc_ids"].values, pa.array(~training), pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(base), pa.array(own), pa.array(np.bincount(owner, minlength=len(sizes)))]
+                packed = [at.astype("<u4"), pairs, trained.astype("<u4"), alone[codes[places[first]]].astype("<f4")]
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists), *(pa.array([v.tobytes()]) for v in packed)], paired_names)
+
+    def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                columns = [np.frombuffer(x, t) for x, t in zip(packed, ("<u8", "<u4", "<f4"), strict=True)]
+                group = pair_groups(columns[0], groups)
+                order = np.argsort(group, kind="stable")
+                ends = np.append(np.flatnonzero(np.diff(group[order])) + 1, len(group)) if len(group) else np.zeros(0, int)
+                yield pa.RecordBatch.from_arrays([pa.array(group[order][ends - 1]), pa.array(np.full(len(ends), block)), *(slices(v[order], ends) for v in columns)], ["group", "block", "pairs", "n", "alone"])
 
     scored = listed.select("block", "place", "word", "count", F.xxhash64("word").alias("hash")).mapInArrow(add_scores, "block long, place int, count long, score double, hash long")
-    scored = scored.groupBy("block").agg(F.collect_list(F.struct("place", "count", "score", "hash")).alias("found"))
-    whole = cut_lineage(blocks.select("block", "doc_ids", "training", "counts", "codes").join(scored, "block", "left"), "scored-blocks")
-    counted = whole.mapInArrow(pairs, "group long, block long, pairs binary, n binary, alone binary").groupBy("group")
+    # The lists of one block all have its words in the same order.
+    scored = scored.groupBy("block").agg(*(F.collect_list(c).alias(c) for c in ("place", "count", "score", "hash")))
+    paired_names = ["block", "doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "n", "alone"]
+    paired = blocks.select("block", "doc_ids", "training", "counts", "codes").join(scored, "block", "left")
+    paired = cut_lineage(paired.mapInArrow(pair_up, f"block long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>, own array<double>, followed array<long>, at binary, pairs binary, n binary, alone binary"), "pairs")
+    counted = paired.select("block", "pairs", "n", "alone").mapInArrow(by_group, "group long, block long, pairs binary, n binary, alone binary").groupBy("group")
     counted = cut_lineage(counted.applyInArrow(count_followers, "block long, group long, totals binary, sums array<struct<lead: long, n: double, kinds: long, shift: double>>"), "followers")
 
     # One row for each leading word: what follows it, and whether that differs enough.
@@ -286,31 +301,24 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
         held[lead], weight[lead] = n, 4 * kinds
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = lambda c: np.log10((c + 1) / (total + distinct + 1))
         for batch in batches:
             for i in range(len(batch)):
-                doc_ids, training, sizes = (batch.column(k)[i].values for k in (1, 2, 3))
-                count, alone, hashes = by_number(batch.column(5)[i].values)
-                n, codes = sizes.to_numpy(), np.frombuffer(batch.column(4)[i].as_py(), "<u4")
-                values = np.stack([base(count), alone, count > 0])[:, codes]
-                found = Followers(leading, codes, n, hashes, groups)
-                if len(found.pairs):
-                    parts = sorted((x["group"], x["totals"]) for x in batch.column(6)[i].as_py())
-                    n_pair = np.frombuffer(b"".join(x[1] for x in parts), "<u8")
-                    lead = (found.pairs >> np.uint64(64 - LEADING_BITS)).astype(np.int64)
-                    own, n_lead, w = alone[found.words], held[lead], weight[lead]
-                    kept = w > 0
-                    own[kept] += np.log10((n_pair[kept] * 10 ** -np.maximum(own[kept], -300) + w[kept]) / (n_lead[kept] + w[kept]))
-                    values[1, found.places] = own[found.at]
-                ends = np.concatenate([[0], np.cumsum(n)])
-                filled = n > 0
-                sums = np.zeros((3, len(n)))
-                if filled.any():
-                    sums[:, filled] = np.add.reduceat(values, ends[:-1][filled], axis=1)
-                held_out = ~training.to_numpy(zero_copy_only=False)
-                columns = [doc_ids, held_out, n + 1, sums[2].astype(np.int64) + (texts > 0), np.full(len(n), total), sums[0] + base(texts), sums[1] + n * log10(1 - end) + log10(end)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
-
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    back = counted.groupBy("block").agg(F.collect_list(F.struct("group", "totals")).alias("followers"))
-    return whole.join(back, "block", "left").select("block", "doc_ids", "training", "counts", "codes", "found", "followers").mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                doc_ids, held_out, sizes, known, base, own, followed = (batch.column(k)[i].values for k in range(7))
+                at, pairs, alone = (np.frombuffer(batch.column(k)[i].as_py(), t) for k, t in ((7, "<u4"), (8, "<u8"), (9, "<f4")))
+                gain = np.zeros(len(pairs))
+                if len(pairs):
+                    # Totals come by group, each group's in the order of the pairs.
+                    n = np.empty(len(pairs))
+                    n[np.argsort(pair_groups(pairs, groups), kind="stable")] = np.frombuffer(b"".join(x[1] for x in sorted((x["group"], x["totals"]) for x in batch.column(10)[i].as_py())), "<u8")
+                    lead = (pairs >> np.uint64(64 - LEADING_BITS)).astype(np.int64)
+                    kept = weight[lead] > 0
+                    w = weight[lead[kept]]
+                    gain[kept] = np.log10((n[kept] * 10 ** np.minimum(-alone[kept].astype(float), 300) + w) / (held[lead[kept]] + w))
+                n = sizes.to_numpy()
+                scores = own.to_numpy() + sums_by_text(gain[at], followed.to_numpy()) + n * log10(1 - end) + log10(end)
+                columns = [doc_ids, held_out, pa.array(n + 1), pa.array(known.to_numpy() + (texts > 0)), pa.array(np.full(len(n), total)), pa.array(base.to_numpy() + log10((texts + 1) / (total + distinct + 1))), pa.array(scores)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    back = counted.groupBy("block").agg(F.collect_list(F.struct("group", "totals")).alias("totals"))
+    joined = paired.join(back, "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals")
+    return joined.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
