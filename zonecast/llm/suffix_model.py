@@ -22,7 +22,7 @@ from zonecast.session import cut_lineage
 #: Stands before and after each word.
 EDGE = 0x20
 #: Bytes of text whose words share one list.
-BLOCK = 1 << 24
+BLOCK = 1 << 23
 #: Training words for which one more task group counts followers.
 GROUP_WORDS = 1 << 18
 #: Bits that number a leading word; the other bits of 64 hold the next word's hash.
@@ -267,7 +267,7 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 count, alone, hashes = count[order], alone[order], hashes[order]
                 sizes, codes = row["counts"].values.to_numpy(), np.frombuffer(row["codes"].as_py(), "<u4")
                 training = row["training"].values.to_numpy(zero_copy_only=False)
-                base, own, known = sums_by_text(np.stack([np.log10((count + 1) / (total + distinct + 1)), alone, count > 0])[:, codes], sizes)
+                base, own, known = (sums_by_text(x[codes], sizes) for x in (np.log10((count + 1) / (total + distinct + 1)), alone, (count > 0).astype(float)))
                 places, pairs = following(leading, codes, sizes, hashes)
                 pairs, first, at = np.unique(pairs, return_index=True, return_inverse=True)
                 owner = np.repeat(np.arange(len(sizes)), sizes)[places]
