@@ -267,19 +267,27 @@ def error_histogram(errors: DataFrame, bins: int = 100, group: Sequence[str] = G
     return hist.join(pct, g).select(*g, "bin", "lower", "upper", "n", "p85", "p99")
 
 
+#: Leading hex digits of a row's hash that name its slice.
+SAMPLE_SLICE_DIGITS = 2
+
+
 def actual_vs_predicted_sample(errors: DataFrame, n: int = 10_000, seed: int = 42, group: Sequence[str] = GROUP) -> DataFrame:
     """A seeded sample of ``min(n, rows)`` rows per group and its largest value.
 
-    The per-group ``row_number() <= n`` on a seeded hash order is a
-    window group limit: each task keeps its best ``n`` rows per group before
-    the shuffle, so a huge group never moves whole.
+    Each group is dealt over 256 slices by its rows' hashes, of which each keeps its
+    first ``n`` rows in a seeded order; the group's first ``n`` are among them.
+    So no task sorts a whole group.
     """
     from zonecast.operators.splits import seeded_order
 
     g = list(group)
-    w = Window.partitionBy(*g).orderBy("_h", "zone_id", "time_window")
+    order = ("_h", "zone_id", "time_window", "y_true", "y_pred")
+    w = Window.partitionBy(*g).orderBy(*order)
+    in_slice = Window.partitionBy(*g, F.substring("_h", 1, SAMPLE_SLICE_DIGITS)).orderBy(*order)
     picked = (
         errors.select(*g, "zone_id", "time_window", "y_true", "y_pred", seeded_order(seed, *g, "zone_id", "time_window").alias("_h"))
+        .withColumn("_rn", F.row_number().over(in_slice))
+        .where(F.col("_rn") <= n)
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= n)
     )

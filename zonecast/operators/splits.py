@@ -2,16 +2,43 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.functions.calendar import ntz
 from zonecast.operators.features import time_cutoff
 from zonecast.settings import PipelineSettings
 
 SPLITS = ("train", "fit", "validation", "test")
 
 
-def time_cutoffs(panel: DataFrame, features: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+def _bucket(index: int, settings: PipelineSettings) -> Column:
+    return ntz(settings.start + timedelta(minutes=index * settings.bucket_minutes))
+
+
+def _first_test_bucket(settings: PipelineSettings) -> tuple[int, int]:
+    """The feature table's first bucket, and its first test bucket.
+
+    The panel has every bucket of the period, and the warm-up takes as many as
+    the longest lag, so the ranks follow from the settings and no feature has
+    to be computed for them.
+    """
+    warmup = max(settings.lags, default=0)
+    return warmup, warmup + int((settings.n_buckets - warmup) * (1 - settings.test_share))
+
+
+def test_cutoff(settings: PipelineSettings = PipelineSettings()) -> Column:
+    return _bucket(_first_test_bucket(settings)[1], settings)
+
+
+def validation_cutoff(settings: PipelineSettings = PipelineSettings()) -> Column:
+    warmup, test = _first_test_bucket(settings)
+    return _bucket(warmup + int((test - warmup) * settings.validation_share), settings)
+
+
+def time_cutoffs(panel: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """One row: ``profile_cutoff, test_cutoff, validation_cutoff``.
 
     The profile cutoff ranks the panel's buckets at the profile share; the test
@@ -19,31 +46,21 @@ def time_cutoffs(panel: DataFrame, features: DataFrame, settings: PipelineSettin
     validation cutoff ranks the buckets before the test cutoff at the
     validation share.
     """
-    profile = time_cutoff(panel, settings.profile_share).scalar()
-    test = time_cutoff(features, 1 - settings.test_share).scalar()
-    validation = time_cutoff(features.where(F.col("time_window") < test), settings.validation_share).scalar()
-    spark = panel.sparkSession
-    return spark.range(1).select(
-        profile.alias("profile_cutoff"), test.alias("test_cutoff"), validation.alias("validation_cutoff")
+    return time_cutoff(panel, settings.profile_share).select(
+        F.col("cutoff").alias("profile_cutoff"),
+        test_cutoff(settings).alias("test_cutoff"),
+        validation_cutoff(settings).alias("validation_cutoff"),
     )
 
 
-def test_cutoff(features: DataFrame, settings: PipelineSettings = PipelineSettings()) -> Column:
-    return time_cutoff(features, 1 - settings.test_share).scalar()
-
-
-def validation_cutoff(features: DataFrame, test: Column, settings: PipelineSettings = PipelineSettings()) -> Column:
-    return time_cutoff(features.where(F.col("time_window") < test), settings.validation_share).scalar()
-
-
 def with_split(features: DataFrame, settings: PipelineSettings = PipelineSettings(), validation: bool = False) -> DataFrame:
     """Adds ``split``: ``train`` or ``test``; with ``validation`` the train rows
     are ``fit`` or ``validation`` instead."""
-    test = test_cutoff(features, settings)
+    test = test_cutoff(settings)
     t = F.col("time_window")
     if not validation:
         return features.withColumn("split", F.when(t >= test, F.lit("test")).otherwise(F.lit("train")))
-    val = validation_cutoff(features, test, settings)
+    val = validation_cutoff(settings)
     return features.withColumn(
         "split",
         F.when(t >= test, F.lit("test")).when(t >= val, F.lit("validation")).otherwise(F.lit("fit")),
@@ -51,11 +68,11 @@ def with_split(features: DataFrame, settings: PipelineSettings = PipelineSetting
 
 
 def train_rows(features: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
-    return features.where(F.col("time_window") < test_cutoff(features, settings))
+    return features.where(F.col("time_window") < test_cutoff(settings))
 
 
 def test_rows(features: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
-    return features.where(F.col("time_window") >= test_cutoff(features, settings))
+    return features.where(F.col("time_window") >= test_cutoff(settings))
 
 
 def split_summary(features: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:

@@ -69,6 +69,24 @@ def demand_panel(spark: SparkSession, tables_dir: str, settings: PipelineSetting
     return stored_panel(spark, tables_dir, settings=settings)
 
 
+def monthly_folder_panel(spark: SparkSession, folder: str, store: str | None = None, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Build and store the panel from a folder of monthly trip files, and report each month.
+
+    A missing month is logged and skipped.  Returns, for each month, whether
+    its file was found, the file's valid trips and the month's trips in the
+    panel; late trips count where they were picked up.
+    """
+    store = store or fresh_folder(spark, "folder-panel")
+    files = trip_src.monthly_trip_files(spark, folder, settings.start.year)
+    clean = trip_src.clean_trips(trip_src.read_monthly_files(spark, files, settings), settings)
+    stages.write_stage(panel.panel_in_zone_order(panel.demand_panel(clean, settings)), store)
+    months = spark.createDataFrame([(m, m in files) for m in range(1, 13)], "month int, file_found boolean")
+    delivered = clean.groupBy(F.col("source_file").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("file_trips"))
+    counted = stages.read_stage(spark, store).groupBy(F.month("time_window").alias("month")).agg(F.sum("trip_count").alias("panel_trips"))
+    joined = months.join(delivered, "month", "left").join(counted, "month", "left")
+    return joined.select("month", "file_found", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("file_trips", "panel_trips")))
+
+
 def cross_file_cells(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     return panel.cross_file_cells(TableFolder(tables_dir).clean_trips(spark, settings), settings)
 
@@ -134,9 +152,7 @@ def feature_table(spark: SparkSession, tables_dir: str, store: str | None = None
 
 
 def time_cutoffs(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    p = _materialised_panel(spark, tables_dir, settings)
-    ft = features.feature_table(p, TableFolder(tables_dir).holidays(spark), settings)
-    return splits.time_cutoffs(p, ft, settings)
+    return splits.time_cutoffs(build_panel(spark, tables_dir, settings), settings)
 
 
 def split_summary(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:

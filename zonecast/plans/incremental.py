@@ -65,30 +65,36 @@ def merged_files(spark: SparkSession, store: str) -> DataFrame:
 ERROR_TABLE_COLUMNS = ("run_id", "model", "zone_id", "time_window", "y_true", "y_pred", "abs_error", "threshold", "is_failure")
 
 
+ERROR_TABLE_TYPES = ("bigint", "string", "int", "timestamp_ntz", "bigint", "double", "double", "double", "int")
+#: Names the folder that holds each run's rows.
+RUNS = "_RUNS.json"
+
+
 def append_error_runs(spark: SparkSession, table_dir: str, forecasts: DataFrame, percentile: float = 85.0) -> None:
     """Flag the arriving runs and store them, replacing any earlier rows of those runs.
 
-    The table is partitioned by model and run; dynamic partition overwrite
-    replaces exactly the partitions of the arriving runs in one job commit
-    and leaves every other run untouched.
+    Each round writes a folder of its own, partitioned by model.  Then one
+    small file, replaced in a single step, points the arriving runs to it: a
+    reader sees a run's old rows or its new ones, never both, even if the run
+    comes back with fewer models.  Earlier runs aren't touched.
     """
     flagged = prediction_errors(forecasts, percentile=percentile).select(*ERROR_TABLE_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        flagged.write.mode("overwrite").partitionBy("model", "run_id").parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-ERROR_TABLE_TYPES = ("bigint", "string", "int", "timestamp_ntz", "bigint", "double", "double", "double", "int")
+    arrival = stages.new_version_name()
+    folder = os.path.join(table_dir, f"arrival={arrival}")
+    flagged.write.partitionBy("model").parquet(folder)
+    # One number for each run: a short list, not data.
+    arrived = [r[0] for r in spark.read.schema(flagged.schema).parquet(folder).select("run_id").distinct().collect()]
+    runs = dict(stages.read_json(spark, os.path.join(table_dir, RUNS)) or [])
+    stages.write_json(spark, os.path.join(table_dir, RUNS), [*(runs | dict.fromkeys(arrived, arrival)).items()])
 
 
 def read_error_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored error table with its declared column types.
-
-    The partition columns come back from folder names, so their types are
-    stated rather than inferred.
-    """
-    rows = spark.read.parquet(table_dir)
-    return rows.select(*[F.col(c).cast(t).alias(c) for c, t in zip(ERROR_TABLE_COLUMNS, ERROR_TABLE_TYPES)])
+    """The stored error table: each run's rows from its latest arrival."""
+    runs = stages.read_json(spark, os.path.join(table_dir, RUNS)) or []
+    schema = ", ".join(f"{c} {t}" for c, t in zip(ERROR_TABLE_COLUMNS, ERROR_TABLE_TYPES, strict=True))
+    if not runs:
+        return spark.createDataFrame([], schema)
+    folders = sorted({os.path.join(table_dir, f"arrival={arrival}") for _, arrival in runs})
+    rows = spark.read.schema(f"{schema}, arrival string").option("basePath", table_dir).parquet(*folders)
+    current = spark.createDataFrame([tuple(r) for r in runs], "run_id long, arrival string")
+    return rows.join(current, ["run_id", "arrival"], "left_semi").select(*ERROR_TABLE_COLUMNS)

@@ -25,6 +25,22 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def read_json(spark: SparkSession, path: str):
+    """A small file's content, or None if there is no such file."""
+    text = _read_text(spark, path)
+    return None if text is None else json.loads(text)
+
+
+def write_json(spark: SparkSession, path: str, value) -> None:
+    """Replace a small file in one step."""
+    _write_text_atomic(spark, path, json.dumps(value))
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):

@@ -6,10 +6,10 @@ that delivered it never does, so a late row filed under a later month stays.
 
 from __future__ import annotations
 
-import glob
 import logging
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from zonecast.functions.calendar import ntz
 from zonecast.settings import PipelineSettings
+from zonecast.sources.stages import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -70,57 +71,36 @@ def read_trips(spark: SparkSession, path: str | Sequence[str], columns: Sequence
     return df.select(*[c for c in columns])
 
 
-def monthly_trip_files(folder: str, year: int, months: Sequence[int] = tuple(range(1, 13))) -> list[str]:
-    """Paths of ``yellow_tripdata_<year>-<MM>.parquet`` for the listed months.
+def monthly_trip_files(spark: SparkSession, folder: str, year: int) -> dict[int, str]:
+    """Paths of ``yellow_tripdata_<year>-<MM>.parquet`` by month, on any storage Spark reads.
 
     A missing month is logged and skipped; no file at all is an error.
     """
-    found = []
-    for m in months:
-        path = os.path.join(folder, f"yellow_tripdata_{year}-{m:02d}.parquet")
-        if glob.glob(path):
-            found.append(path)
+    found = {}
+    for month in range(1, 13):
+        path = os.path.join(folder, f"yellow_tripdata_{year}-{month:02d}.parquet")
+        if path_exists(spark, path):
+            found[month] = path
         else:
-            log.warning("trip file for %d-%02d not found: %s", year, m, path)
+            log.warning("trip file for %d-%02d not found: %s", year, month, path)
     if not found:
         raise FileNotFoundError(f"no trip files for {year} in {folder}")
     return found
 
 
-def read_monthly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read monthly files whose column types may drift from month to month.
+def read_monthly_files(spark: SparkSession, files: dict[int, str], settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+    """Read monthly files, whose zone may be stored as any number type, as one table.
 
-    Files are grouped by the stored types of the demand columns; each group is
-    read with its own schema, cast to the declared one and all are unioned by
-    name, so one month storing the zone as double does not fail the scan.
+    ``source_file`` is the month of the file that a row came from.
     """
-    groups: dict[tuple, list[str]] = {}
-    for p in paths:
-        stored = spark.read.parquet(p).schema
-        sig = tuple((f.name, f.dataType.simpleString()) for f in stored if f.name in DEMAND_COLUMNS)
-        groups.setdefault(sig, []).append(p)
     parts = []
-    for sig, files in groups.items():
-        df = spark.read.parquet(*files)
-        cols = []
-        for name in DEMAND_COLUMNS:
-            target = TRIP_SCHEMA[name].dataType
-            if name in dict(sig):
-                cols.append(F.col(name).try_cast(target).alias(name) if name != "PULocationID" else _zone_as_long(F.col(name)).alias(name))
-            elif name == "source_file":
-                cols.append(F.col("_metadata.file_name").alias(name))
-            else:
-                cols.append(F.lit(None).cast(target).alias(name))
-        parts.append(df.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _zone_as_long(z: Column) -> Column:
-    """Zone ids truncate toward zero, whatever numeric type stored them."""
-    return F.when(z.try_cast("double").isNotNull(), F.floor(z.try_cast("double"))).cast("long")
+    for month, path in files.items():
+        zone = F.nanvl(F.col("PULocationID").cast("double"), F.lit(None).cast("double"))
+        # A fraction is dropped, but never brings a zone into the range.
+        zone = F.when(zone > settings.zone_hi, F.ceil(zone)).otherwise(F.floor(zone)).cast("long")
+        time = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
+        parts.append(spark.read.parquet(path).select(time.alias("tpep_pickup_datetime"), zone.alias("PULocationID"), F.lit(str(month)).alias("source_file")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def reject_reason(trips: DataFrame, settings: PipelineSettings = PipelineSettings()) -> Column:
