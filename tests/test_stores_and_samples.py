@@ -1,4 +1,4 @@
-"""Stores that replace runs as a unit, and samples of groups."""
+"""Stores that replace runs as a unit, samples of groups, and the order of the stored panel."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from zonecast.operators.panel import panel_in_zone_order
 from zonecast.operators.slices import actual_vs_predicted_sample
 from zonecast.plans.incremental import append_error_runs, read_error_table
 from zonecast.session import fresh_folder
@@ -32,3 +33,9 @@ def test_samples_have_their_size_and_repeat(spark):
     assert {tuple(r) for r in first.collect()} == {tuple(r) for r in again.collect()}
     sizes = first.groupBy("model").agg(F.count_distinct("zone_id"), F.count("*"), F.max("axis_max") == F.max(F.greatest("y_true", "y_pred")))
     assert {tuple(r) for r in sizes.collect()} == {("a", 100, 100, True), ("b", 20, 20, True)}
+
+
+def test_panel_is_in_order_across_partitions(spark):
+    rows = spark.createDataFrame([(zone, hour) for hour in range(5) for zone in range(50)], "zone_id int, time_window int")
+    found = [tuple(r) for r in panel_in_zone_order(rows.repartition(4)).collect()]
+    assert found == sorted(found) and len(found) == 250

@@ -105,8 +105,8 @@ def cross_file_cells(clean: DataFrame, settings: PipelineSettings = PipelineSett
 
 
 def panel_in_zone_order(panel: DataFrame) -> DataFrame:
-    """Panel laid out for storage: partitioned by zone, sorted by zone and time.
+    """Panel laid out for storage: ordered by zone and time, within files and from file to file.
 
     Readers that window over zones then find each zone's rows together.
     """
-    return panel.repartition("zone_id").sortWithinPartitions("zone_id", "time_window")
+    return panel.repartitionByRange("zone_id").sortWithinPartitions("zone_id", "time_window")
