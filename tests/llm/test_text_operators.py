@@ -177,6 +177,14 @@ def test_benchmark_items_with_new_values_are_found(spark, docs, empty):
     assert benchmark_matches(empty, benchmark).count() == benchmark_matches(docs, benchmark.where("false")).count() == 0
 
 
+def test_benchmark_items_shorter_than_a_window_are_found(spark):
+    # Made-up questions and documents.
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who wrote 12 plays?"), (3, "17"), (4, prose(4, 30))], "item_id long, text string")
+    rows = [(1, "Quiz night. What is the capital of France? Paris."), (2, "what is the capital"), (3, "who wrote 30 plays"), (4, "17"), (5, prose(4, 30))]
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1, 1), (3, 2, 1, 1), (5, 4, 23, 23)}
+
+
 def test_personal_data_is_placed_and_hidden(spark, docs, empty):
     # Made-up addresses and numbers.
     text = "é a.b@mail.example.com, 10.0.0.300 10.0.0.30 and 4111 1111 1111 1111 or +1 (555) 010-0199 x"

@@ -29,15 +29,17 @@ def is_slot(word: Column) -> Column:
     return (word >= NUMBER) & (word < LAST)
 
 
-def with_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """A row for each run of ``size`` template words: key, words (of the whole text), place and the run's hash.
+def with_windows(texts: DataFrame, key: str, lengths: Column) -> DataFrame:
+    """A row for each run of template words: key, words (of the whole text), length, place and the run's hash.
 
+    ``lengths`` lists the runs' lengths, and can refer to the column words.
     The template is a column of its own, so that it isn't made anew for each run.
     """
     texts = texts.select(key, marked_words(texts["text"]).alias("words"))
     texts = texts.withColumn("template", F.transform("words", lambda w: F.when(is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
-    starts = F.when(F.size("template") >= size, F.sequence(F.lit(1), F.size("template") - size + 1))
-    return texts.select(key, "words", F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("template", i, size)))).alias("place", "hash"))
+    texts = texts.select(key, "words", "template", F.explode(lengths).alias("length"))
+    starts = F.when(F.size("template") >= F.col("length"), F.sequence(F.lit(1), F.size("template") - F.col("length") + 1))
+    return texts.select(key, "words", "length", F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("template", i, F.col("length"))))).alias("place", "hash"))
 
 
 def slots(words: Column) -> Column:
@@ -49,25 +51,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
     """Documents that hold benchmark items: doc_id, item_id, matched and item_windows.
 
     Texts become templates, in which numbers, names and units are typed
-    placeholders.  Windows of ``size`` template words are joined by hash.  A
-    match stands if slots with one value in the item also share one in the
+    placeholders.  Windows of ``size`` template words are joined by hash; an
+    item with fewer words is one window of its own length.  A match stands if slots with one value in the item also share one in the
     document, and slots that differ there differ here, as they do if a
     question was only given new values.  A document holds an item if at least
     ``least_share`` of the item's windows match.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
-    are ignored.  Null texts and those with fewer than ``size`` words hold and
-    match nothing, nor do windows of slots alone.  Rows that repeat a doc_id or
+    are ignored.  Texts without words hold and match nothing, nor do windows of
+    slots alone.  Rows that repeat a doc_id or
     item_id count as one.  If either table is empty, so is the result.
     """
-    items = with_windows(benchmark, "item_id", size)
-    items = items.withColumn("words", F.slice("words", F.col("place") + 1, F.lit(size))).where(F.exists("words", lambda w: ~is_slot(w)))
-    items = items.select("item_id", "place", "hash", slots(F.col("words")).alias("item_slots"))
+    items = with_windows(benchmark, "item_id", F.array(F.least(F.size("words"), F.lit(size))))
+    items = items.withColumn("words", F.slice("words", F.col("place") + 1, F.col("length"))).where(F.exists("words", lambda w: ~is_slot(w)))
+    items = items.select("item_id", "length", "place", "hash", slots(F.col("words")).alias("item_slots"))
     lengths = items.groupBy("item_id").agg(F.countDistinct("place").alias("item_windows"))
-    small = items.count() <= SMALL
-    found = with_windows(docs, "doc_id", size).withColumnRenamed("place", "at")
-    found = found.join(F.broadcast(items) if small else items, "hash")
-    same = F.when(F.exists("item_slots", lambda s: s > 0), slots(F.slice("words", F.col("at") + 1, F.lit(size))) == F.col("item_slots")).otherwise(True)
+    counts = dict(items.groupBy("length").count().collect())
+    small = sum(counts.values()) <= SMALL
+    found = with_windows(docs, "doc_id", F.array(*map(F.lit, sorted(counts))).cast("array<int>")).withColumnRenamed("place", "at")
+    found = found.join(F.broadcast(items) if small else items, ["length", "hash"])
+    same = F.when(F.exists("item_slots", lambda s: s > 0), slots(F.slice("words", F.col("at") + 1, F.col("length"))) == F.col("item_slots")).otherwise(True)
     matched = found.where(same).groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("matched"))
     return matched.join(F.broadcast(lengths) if small else lengths, "item_id").where(F.col("matched") >= least_share * F.col("item_windows")).select("doc_id", "item_id", "matched", "item_windows")
 
