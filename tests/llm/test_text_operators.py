@@ -185,6 +185,17 @@ def test_benchmark_items_shorter_than_a_window_are_found(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 1, 1, 1), (3, 2, 1, 1), (5, 4, 23, 23)}
 
 
+def test_names_that_start_sentences_and_long_numbers_are_slots(spark):
+    # Made-up questions, and documents that hold them with other values or in lower case.
+    apples, pens = "Tom has 3 apples. Tom gives Ann 2. How many apples does Tom have left?", "A shop sells 500 pens at 2 dollars each. How much money does it take in?"
+    once = "Natalia sold 48 clips to friends in April, and then she sold half as many."
+    benchmark = spark.createDataFrame([(1, apples), (2, pens), (3, once)], "item_id long, text string")
+    other = apples.replace("Tom", "Eva").replace("3", "9").replace("Ann", "Bob").replace("2", "4")
+    rows = [(1, other), (2, pens.replace("500", "1,200").replace("2 ", "2.50 ")), (3, once.replace("Natalia", "Omar").replace("48", "1,000,000.5")), (4, apples.lower()), (5, other.replace("does Eva", "does Bob"))]
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, least_share=1.0)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (4, 1)}
+
+
 def test_personal_data_is_placed_and_hidden(spark, docs, empty):
     # Made-up addresses and numbers.
     text = "é a.b@mail.example.com, 10.0.0.300 10.0.0.30 and 4111 1111 1111 1111 or +1 (555) 010-0199 x"

@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT, LAST = "\uE000", "\uE001", "\uE002", "\uE003"
 #: Units that count as a slot after a number.
 UNITS = "percent|dollars?|euros?|cents?|pounds?|km|cm|mm|kg|mg|ml|meters?|metres?|miles?|feet|inches|grams?|liters?|litres?|seconds?|minutes?|hours?|days?|weeks?|months?|years?"
+#: A number with commas between its thousands and with decimals.
+DIGITS = r"(?=[0-9])(?:[0-9]{1,3}(?:,[0-9]{3})+(?![0-9])|[0-9]+)(?:\.[0-9]+)*"
+#: Words that are capitalised where a sentence or a title starts, not as names.
+PLAIN = (
+    "The|An|This|That|These|Those|There|Here|It|Its|He|She|They|We|You|My|Your|His|Her|Their|Our|Who|Whom|Whose|What|Which|When|Where|Why|How|"
+    "If|In|On|At|By|For|From|To|Of|Off|Out|Up|Down|Over|Under|With|Without|Within|After|Before|During|Until|Since|While|Between|Among|Through|About|Into|"
+    "And|Or|But|Nor|So|Yet|As|Than|Then|Thus|Hence|Because|Although|Though|However|Therefore|Also|Again|Now|Later|Finally|First|Second|Third|Next|Last|"
+    "Is|Are|Was|Were|Be|Been|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Must|Might|Shall|Not|No|Yes|"
+    "All|Any|Both|Each|Every|Either|Neither|Some|Many|Much|More|Most|Few|Several|Other|Another|Such|Only|Just|Even|"
+    "One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|Half|Twice|"
+    "Answer|Question|Calculate|Choose|Compute|Consider|Describe|Determine|Estimate|Evaluate|Explain|Express|Find|Give|Given|Let|List|Name|Prove|Round|Select|Show|Simplify|Solve|State|Suppose|Use|Using|Write"
+)
 #: Benchmark windows that are sent whole to every task; larger benchmarks are joined by a shuffle.
 SMALL = 1_000_000
 
@@ -16,13 +28,15 @@ SMALL = 1_000_000
 def marked_words(text: Column) -> Column:
     """Lower-case words of a text; numbers, names and units keep their value after a mark.
 
-    A name is a capitalised word that doesn't start a sentence.
+    A name is a capitalised word, wherever it stands, that isn't a common one.
+    A number is one word, with its separators and decimals.
     """
     text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), f"[{NUMBER}-{LAST}]", " ")
-    text = F.regexp_replace(text, r"(?<=[^.!?\s]\s)(?=\p{Lu}\p{Ll})", NAME)
-    text = F.regexp_replace(text, r"[0-9]+", f" {NUMBER}$0 ")
-    text = F.regexp_replace(text, rf"({NUMBER}[0-9]+\s+)(?=(?i:{UNITS})\b)", f"$1{UNIT}")
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}\p{{M}}{NUMBER}-{LAST}]+"), lambda w: w != "")
+    text = F.regexp_replace(text, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}\p{{M}}])(?!(?:{PLAIN}|\p{{L}}+n['’]t)(?![\p{{L}}\p{{M}}]))", NAME)
+    text = F.regexp_replace(text, DIGITS, f" {NUMBER}$0 ")
+    text = F.regexp_replace(text, rf"({NUMBER}[0-9.,]+\s+)(?=(?i:{UNITS})\b)", f"$1{UNIT}")
+    # Numbers have spaces around them by now, so a point or comma before a digit is within one.
+    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}\p{{M}}{NUMBER}-{LAST}.,]+|[.,](?![0-9])"), lambda w: w != "")
 
 
 def is_slot(word: Column) -> Column:
@@ -57,14 +71,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, leas
     question was only given new values.  A document holds an item if at least
     ``least_share`` of the item's windows match.
 
+    Items also count as written in lower case and with a capital at their
+    start, since documents may hold them so.
+
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  Texts without words hold and match nothing, nor do windows of
     slots alone.  Rows that repeat a doc_id or
     item_id count as one.  If either table is empty, so is the result.
     """
-    items = with_windows(benchmark, "item_id", F.array(F.least(F.size("words"), F.lit(size))))
+    text = F.trim(benchmark["text"].cast("string"))
+    cases = F.array(text, F.lower(text), F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 30)))
+    items = with_windows(benchmark.select("item_id", F.explode(cases).alias("text")), "item_id", F.array(F.least(F.size("words"), F.lit(size))))
     items = items.withColumn("words", F.slice("words", F.col("place") + 1, F.col("length"))).where(F.exists("words", lambda w: ~is_slot(w)))
-    items = items.select("item_id", "length", "place", "hash", slots(F.col("words")).alias("item_slots"))
+    items = items.select("item_id", "length", "place", "hash", slots(F.col("words")).alias("item_slots")).distinct()
     lengths = items.groupBy("item_id").agg(F.countDistinct("place").alias("item_windows"))
     counts = dict(items.groupBy("length").count().collect())
     small = sum(counts.values()) <= SMALL
