@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from zonecast.llm import repeats
 from zonecast.llm.chat import escape, escape_role, fold, format_conversations, read_conversations, unescape, unescape_role
 from zonecast.llm.components import components
 from zonecast.llm.decontamination import benchmark_matches, drop_matches
@@ -224,6 +225,20 @@ def test_repeated_passages_match_all_windows(spark, docs, empty, texts):
     assert remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [100, 300, 400])
+def test_crowded_anchors_are_dealt_out_anew(spark, monkeypatch, length):
+    # Made-up texts that share a phrase, with many or few words before and after it in common.
+    monkeypatch.setattr(repeats, "CROWD", 1000)
+    phrase = prose(1, 30)
+    data = {i: f"{prose(i % 7, 70)} {phrase} {prose(i % 5, 70)} {prose(100 + i, 20)}"[i % 3 * 150 :].encode() for i in range(24)}
+    counts = Counter(t[i : i + length] for t in data.values() for i in range(len(t) - length + 1))
+    rows = spark.createDataFrame([(k, t.decode()) for k, t in data.items()], "doc_id long, text string")
+    for r in remove_repeats(rows, length).collect():
+        text = data[r.doc_id]
+        covered = {j for i in range(len(text) - length + 1) if counts[text[i : i + length]] > 1 for j in range(i, i + length)}
+        assert bytes(r.kept) == bytes(b for i, b in enumerate(text) if i not in covered)
+
+
 def test_suffix_arrays_and_shared_lengths_match_sorting():
     random = np.random.default_rng(3)
     for top in (2, 3, 5, 200) * 30:

@@ -6,15 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.suffix_array import common_prefixes, suffix_array
 from zonecast.session import cut_lineage
 
-#: Bytes whose hash marks a place in a window.
-ANCHOR = 64
-#: Bytes of text that one suffix array covers, if no group of segments is larger.
+#: Bytes whose hash marks a place in a window; the next number serves where too much text shares an anchor.
+#: Last comes the whole window.
+ANCHORS = (64, 232, 384)
+#: Bytes of different segments with one anchor, beyond which they are dealt out anew by longer anchors.
+CROWD = 1 << 22
+#: Bytes of text that one suffix array covers, besides its last group of segments.
 SHARD = 1 << 19
 #: Bytes of text looked at together; the arrays for them fit a processor's cache.
 SLICE = 1 << 17
@@ -38,15 +41,15 @@ def run_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
     return [x ^ (x >> np.uint64(31)) for x in sums]
 
 
-def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Deal all windows of ``length`` bytes out to the smallest anchor hash in each.
+def segments(data: np.ndarray, ends: np.ndarray, length: int, anchor: int = ANCHORS[0]) -> tuple[np.ndarray, ...]:
+    """Deal all windows of ``length`` bytes out to the smallest hash of ``anchor`` bytes in each.
 
     ``ends`` are the texts' ends.  Returns, for each run of windows with one
     anchor: its text, first window, number of windows, anchor and a hash of
     all its bytes.  Equal windows have equal anchors, wherever they are.
     """
-    n, reach = len(data), length - ANCHOR + 1
-    anchors, whole = run_hashes(data, ANCHOR, length)
+    n, reach = len(data), length - anchor + 1
+    anchors, whole = run_hashes(data, anchor, length)
     keys = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
     keys = np.append(keys, np.full(-n % reach + reach, np.uint64(2**64 - 1))).reshape(-1, reach)
     after = np.minimum.accumulate(keys[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -89,14 +92,17 @@ def runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(p[0]), int(p[-1]) + length) for p in np.split(starts, cut)]
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, anchors: tuple[int, ...] = ANCHORS) -> DataFrame:
     """Spans of bytes covered by strings of ``length`` bytes that start more than once in the corpus: key, start, end.
 
     ``docs`` has key and text.  Each text is dealt into segments by anchors,
     so that all places of a string fall to one anchor.  Segments that are
     equal as a whole are repeated as a whole.  Of anchors with different
-    segments, one of each kind meets the others in a suffix array.
+    segments, one of each kind meets the others in a suffix array.  If these
+    are too many, they are texts to deal out by the next longer anchor; with
+    whole windows as anchors, no different segments share one.
     """
+    anchor_bytes, *longer = [a for a in anchors if a < length] or [length]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,20 +111,22 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
                 part = [texts[i] for i in rows]
                 ends = np.cumsum([len(t) for t in part])
-                text, first, count, anchor, own = segments(np.frombuffer(b"".join(part), np.uint8), ends, length)
+                text, first, count, anchor, own = segments(np.frombuffer(b"".join(part), np.uint8), ends, length, anchor_bytes)
                 begin = first - np.concatenate([[0], ends])[text]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[rows][text], begin.astype(np.int32), count.astype(np.int32), anchor, own)], ["key", "first", "count", "anchor", "own"])
 
     binary = docs.select("key", F.col("text").cast("binary").alias("text")).where(F.length("text") >= length)
     dealt = cut_lineage(binary.mapInArrow(deal, "key long, first int, count int, anchor long, own long"), "segments")
     kinds = dealt.groupBy("anchor", "own").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "count")).alias("one"))
-    kinds = cut_lineage(kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 or kinds > 1"), "segment-kinds")
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum(F.col("one.count") + length - 1).alias("bytes")).where("kinds > 1")
+    kinds = cut_lineage(kinds.join(shared, "anchor", "left").where("n > 1 or kinds > 1"), "segment-kinds")
 
     whole = dealt.join(kinds.where("n > 1").select("anchor", "own"), ["anchor", "own"], "left_semi").select("key", F.col("first").alias("start"), (F.col("first") + F.col("count") + length - 1).alias("end"))
 
-    mixed = kinds.where("kinds > 1").select("one.*", "anchor", "n").groupBy("key").agg(F.collect_list(F.struct("first", "count", "anchor", "n")).alias("parts"))
-    cut = docs.select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]).join(mixed, "key")
-    pieces = cut.select("key", "text", F.explode("parts").alias("p")).select("p.anchor", "key", "p.first", "p.n", F.expr(f"substring(text, p.first + 1, p.count + {length - 1})").alias("piece"))
+    def pieces(kinds: DataFrame) -> DataFrame:
+        mixed = kinds.select("one.*", "anchor", "n").groupBy("key").agg(F.collect_list(F.struct("first", "count", "anchor", "n")).alias("parts"))
+        cut = docs.select("key", F.col("text").cast("binary").alias("text")).dropDuplicates(["key"]).join(mixed, "key")
+        return cut.select("key", "text", F.explode("parts").alias("p")).select("p.anchor", "key", "p.first", "p.n", F.expr(f"substring(text, p.first + 1, p.count + {length - 1})").alias("piece"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
@@ -136,8 +144,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         found = [(key, first + a, first + b) for (key, first, n, _), starts in zip(held, repeated_windows([p[3] for p in held], length), strict=True) if n == 1 for a, b in runs(starts, length)]
         return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["key", "start", "end"])
 
-    apart = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "key long, start int, end int")
-    return whole.unionByName(apart)
+    apart = pieces(kinds.where(F.col("bytes") <= CROWD)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "key long, start int, end int")
+    found, crowded = whole.unionByName(apart), kinds.where(F.col("bytes") > CROWD)
+    if crowded.isEmpty():
+        return found
+    texts = cut_lineage(pieces(crowded).select(F.xxhash64("key", "first").alias("key"), F.col("key").alias("owner"), "first", F.col("piece").alias("text")), "crowded-segments")
+    spans_in = repeated_spans(texts.select("key", "text"), length, (*longer, length))
+    return found.unionByName(spans_in.join(texts.select("key", "owner", "first"), "key").select(F.col("owner").alias("key"), (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
