@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.decontamination import benchmark_matches
+from zonecast.llm.licenses import license_notices
 from zonecast.llm.neighbours import nearest
 from zonecast.llm.packing import pack_documents
 from zonecast.llm.personal_data import PATTERNS, personal_spans
@@ -84,3 +85,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeats(read(spark, tables_dir, "documents"), length=400)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List where all documents name licences, and the licences whose notices they hold."""
+    found = license_notices(read(spark, tables_dir, "documents"))
+    text = lambda labels: F.array_join(labels, ",").alias
+    return found.select(
+        "doc_id", "n_words", F.col("places").alias("n_base"), "first_word", "last_word", text("name_labels")("base_labels"), text("labels")("labels"), "score"
+    )
