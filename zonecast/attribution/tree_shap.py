@@ -1,219 +1,129 @@
-"""Path-dependent TreeSHAP for MLlib regression forests, as a Spark job.
-
-The forest's node table (children, split feature and threshold, leaf value,
-training cover) is read from the model's own saved data with Spark; its size
-is that of the model, not of the data, and it is broadcast in shards of at
-most ``MAX_NODES_PER_SHARD`` nodes.  Rows to explain are streamed through
-``mapInPandas``: for each Arrow batch and each tree, the recursion of
-Lundberg, Erion and Lee (2018, Algorithm 2) runs once, vectorised over all
-rows of the batch.  This works because the recursion visits the same nodes in
-the same order for every row; only the "one fractions" (does the row follow
-this branch) differ per row, so they are NumPy vectors.  Attributions add over
-trees, so shards are summed with a ``groupBy``.
+"""Path-dependent Shapley attributions of a regression forest, with its trees spread over tasks.
+
+A feature that isn't known sends a row down both branches, weighted by how many
+training rows went there.  The Shapley value of a leaf's feature is then an
+integral over t in [0, 1] of a product with one factor for each other feature on
+the leaf's path: z (1 - t) + o t, where z is the share of training rows that its
+splits let through and o tells whether they let the row through.  As the product
+is a polynomial, a few Gauss points give the integral exactly, and the leaves
+below a node can be summed at these points before any feature is singled out.
+One walk over a tree therefore explains a block of rows, at a cost of a few
+numbers for each node and row.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Nodes of one broadcast shard of the forest.
-MAX_NODES_PER_SHARD = 2_000_000
-
-
-@dataclass
-class TreeArrays:
-    """One tree: per node id, children (-1 at leaves), feature, threshold, value, cover."""
-
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-
-    def expected_value(self) -> float:
-        leaves = self.left < 0
-        return float(np.sum(self.value[leaves] * self.cover[leaves]) / self.cover[0])
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        out = np.empty(len(x))
-        for r in range(len(x)):
-            j = 0
-            while self.left[j] >= 0:
-                j = self.left[j] if x[r, self.feature[j]] <= self.threshold[j] else self.right[j]
-            out[r] = self.value[j]
-        return out
-
-
-def forest_trees(spark: SparkSession, model_dir: str) -> list[TreeArrays]:
-    """Node arrays of every tree of a saved regression forest (or single tree)."""
-    data = spark.read.parquet(os.path.join(model_dir, "data"))
-    if "treeID" not in data.columns:
-        data = data.withColumn("treeID", F.lit(0))
-    rows = data.select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-        F.col("nodeData.prediction").alias("value"),
-        F.try_element_at("nodeData.impurityStats", F.lit(1)).alias("cover"),
-    ).toPandas()
-    trees = []
-    for _, g in rows.groupby("treeID", sort=True):
-        g = g.sort_values("id")
-        n = int(g["id"].max()) + 1
-        arr = {c: np.zeros(n) for c in ("threshold", "value", "cover")}
-        ints = {c: np.full(n, -1, dtype=np.int64) for c in ("left", "right", "feature")}
-        idx = g["id"].to_numpy()
-        for c in ints:
-            ints[c][idx] = g[c].to_numpy()
-        for c in arr:
-            arr[c][idx] = g[c].fillna(0.0).to_numpy()
-        trees.append(TreeArrays(ints["left"], ints["right"], ints["feature"], arr["threshold"], arr["value"], arr["cover"]))
-    return trees
-
-
-def _tree_shap_batch(tree: TreeArrays, x: np.ndarray, phi: np.ndarray) -> None:
-    """Add one tree's Shapley values for the rows of ``x`` into ``phi`` (rows x features)."""
-    n = x.shape[0]
-
-    def extend(d, z, o, w, pz, po, pi):
-        d, z, o, w = list(d), list(z), list(o), [a.copy() for a in w]
-        length = len(d)
-        d.append(pi)
-        z.append(pz)
-        o.append(po)
-        w.append(np.ones(n) if length == 0 else np.zeros(n))
-        for i in range(length - 1, -1, -1):
-            w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (length + 1)
-            w[i] = pz * w[i] * (length - i) / (length + 1)
-        return d, z, o, w
-
-    def unwound_sum(z, o, w, i):
-        """Sum of the path weights with element ``i`` removed."""
-        length = len(z) - 1
-        total = np.zeros(n)
-        nxt = w[length].copy()
-        oi, zi = o[i], z[i]
-        nonzero = oi != 0
-        safe_o = np.where(nonzero, oi, 1.0)
-        for j in range(length - 1, -1, -1):
-            tmp_nz = nxt * (length + 1) / ((j + 1) * safe_o)
-            tmp_z = (w[j] * (length + 1)) / (zi * (length - j)) if zi != 0 else np.zeros(n)
-            tmp = np.where(nonzero, tmp_nz, tmp_z)
-            total = total + tmp
-            nxt = np.where(nonzero, w[j] - tmp * zi * (length - j) / (length + 1), nxt)
-        return total
-
-    def unwind(d, z, o, w, i):
-        length = len(d) - 1
-        w = [a.copy() for a in w]
-        nxt = w[length].copy()
-        oi, zi = o[i], z[i]
-        nonzero = oi != 0
-        safe_o = np.where(nonzero, oi, 1.0)
-        for j in range(length - 1, -1, -1):
-            tmp = w[j].copy()
-            new_nz = nxt * (length + 1) / ((j + 1) * safe_o)
-            new_z = (w[j] * (length + 1)) / (zi * (length - j)) if zi != 0 else np.zeros(n)
-            w[j] = np.where(nonzero, new_nz, new_z)
-            nxt = np.where(nonzero, tmp - w[j] * zi * (length - j) / (length + 1), nxt)
-        d = d[:i] + d[i + 1 :]
-        z = z[:i] + z[i + 1 :]
-        o = o[:i] + o[i + 1 :]
-        w = w[:length]
-        return d, z, o, w
-
-    def recurse(j, d, z, o, w, pz, po, pi):
-        d, z, o, w = extend(d, z, o, w, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(d)):
-                s = unwound_sum(z, o, w, i)
-                phi[:, d[i]] += s * (o[i] - z[i]) * tree.value[j]
-            return
-        f = tree.feature[j]
-        goes_left = (x[:, f] <= tree.threshold[j]).astype(float)
-        iz, io = 1.0, np.ones(n)
-        if f in d[1:]:
-            k = d.index(f, 1)
-            iz, io = z[k], o[k]
-            d, z, o, w = unwind(d, z, o, w, k)
-        lc, rc = tree.left[j], tree.right[j]
-        cover = tree.cover[j]
-        recurse(lc, d, z, o, w, iz * tree.cover[lc] / cover, io * goes_left, f)
-        recurse(rc, d, z, o, w, iz * tree.cover[rc] / cover, io * (1.0 - goes_left), f)
-
-    recurse(0, [], [], [], [], 1.0, np.ones(n), -1)
-
-
-def forest_shap_values(trees: Sequence[TreeArrays], x: np.ndarray, n_trees_total: int | None = None) -> np.ndarray:
-    """Mean over trees of each tree's Shapley values; ``n_trees_total`` divides when sharded."""
-    phi = np.zeros((x.shape[0], x.shape[1]))
-    for t in trees:
-        _tree_shap_batch(t, x, phi)
-    return phi / float(n_trees_total or len(trees))
-
-
-def tree_shap(
-    rows: DataFrame,
-    trees: Sequence[TreeArrays],
-    features: Sequence[str],
-    model_name: str = "random_forest",
-    keys: Sequence[str] = ("zone_id", "time_window"),
-) -> DataFrame:
-    """Long attribution table: ``model, keys..., feature, feature_value, shap_value, base_value``."""
-    spark = rows.sparkSession
-    features = list(features)
-    keys = list(keys)
-    base = float(np.mean([t.expected_value() for t in trees]))
-    shards: list[list[TreeArrays]] = [[]]
-    size = 0
-    for t in trees:
-        if shards[-1] and size + len(t.left) > MAX_NODES_PER_SHARD:
-            shards.append([])
-            size = 0
-        shards[-1].append(t)
-        size += len(t.left)
-    n_total = len(trees)
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    out_schema = T.StructType(
-        [*key_fields, T.StructField("feature", T.StringType()), T.StructField("feature_value", T.DoubleType()), T.StructField("shap_value", T.DoubleType())]
-    )
-    data = rows.select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
-    parts = []
-    for shard in shards:
-        bc = spark.sparkContext.broadcast(shard)
-
-        def explain(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            local = bc.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[features].to_numpy(dtype=float)
-                phi = forest_shap_values(local, x, n_total)
-                m = len(features)
-                out = {k: np.repeat(pdf[k].to_numpy(), m) for k in keys}
-                out["feature"] = np.tile(np.array(features, dtype=object), len(pdf))
-                out["feature_value"] = x.reshape(-1)
-                out["shap_value"] = phi.reshape(-1)
-                yield pd.DataFrame(out)
-
-        parts.append(data.mapInPandas(explain, out_schema))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    if len(parts) > 1:
-        long = long.groupBy(*keys, "feature").agg(F.first("feature_value").alias("feature_value"), F.sum("shap_value").alias("shap_value"))
-    return long.select(
-        F.lit(model_name).alias("model"), *keys, "feature", "feature_value", "shap_value", F.lit(base).alias("base_value")
-    )
+from pyspark.sql.types import LongType, StructField, StructType
+
+from zonecast.models.forest import Forest, Tree, trees_of
+
+#: Rows explained at once, and those that one walk takes: few enough for a cache, and for products that BLAS won't spread over threads.
+BLOCK_ROWS, WALK_ROWS = 20_000, 1250
+
+
+def path_shares(tree: Tree) -> np.ndarray:
+    """Nodes x features: the share of training rows that the path's splits on a feature let through; 1 without any."""
+    shares = np.ones((len(tree.node), tree.feature.max() + 1))
+    parents = tree.parents()
+    levels = np.frexp(tree.node.astype(float))[1]
+    for level in range(levels[0] + 1, levels[-1] + 1):
+        nodes = np.flatnonzero(levels == level)
+        above = parents[nodes]
+        shares[nodes] = shares[above]
+        shares[nodes, tree.feature[above]] *= tree.cover[nodes] / tree.cover[above]
+    return shares
+
+
+def explain_tree(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """Attributions (features x rows) of the tree's output for ``values`` (features x rows)."""
+    found = np.zeros(values.shape)
+    if not tree.split[0]:
+        return found
+    shares = path_shares(tree)
+    points, weights = np.polynomial.legendre.leggauss(int((shares < 1).sum(axis=1).max()) // 2 + 1)
+    t, weights = (points + 1) / 2, weights / 2
+
+    # For each node and each of four cases, the factor that its parent's split adds to the product, and what
+    # singling out the split's feature changes.  A row goes left (odd) or right there, and the splits above on the same feature
+    # let it through (2 and 3) or not; if they didn't, nothing is left to change.
+    parents, nodes = tree.parents(), np.arange(len(tree.node))
+    f, went_left = tree.feature[parents], tree.child[parents] == nodes
+    z, before = shares[nodes, f][:, None], shares[parents, f][:, None]
+    known = lambda z: z * (1 - t) + t  # the factor of a feature that lets the row through
+    gain = lambda z: (1 - z) / known(z)  # what takes the factor's place if the feature is singled out
+    factor = np.repeat((z / before)[:, None] * np.ones((1, 1, len(t))), 4, axis=1)
+    factor[nodes, 2 + went_left], factor[nodes, 3 - went_left] = known(z) / known(before), z * (1 - t) / known(before)
+    change = np.zeros(factor.shape)
+    change[nodes, 2 + went_left], change[nodes, 3 - went_left] = weights * (gain(z) - gain(before)), weights * (-1 / (1 - t) - gain(before))
+
+    # Leaves right below a node are taken together.
+    leaves, leaf_changes = np.zeros(factor.shape), np.zeros(factor.shape)
+    ends = np.flatnonzero(~tree.split)
+    output = tree.value[ends, None, None] * factor[ends]
+    np.add.at(leaves, parents[ends], output)
+    np.add.at(leaf_changes, parents[ends], output * change[ends])
+    change, leaf_changes = change.transpose(0, 2, 1).copy(), leaf_changes.transpose(0, 2, 1).copy()
+    feature, child, threshold, split = (a.tolist() for a in (tree.feature, tree.child, tree.threshold, tree.split))
+    rows = 4 * np.arange(values.shape[1])
+
+    def walk(i: int, product: np.ndarray, passed: dict[int, np.ndarray]) -> np.ndarray:
+        """Sum the leaves below a node; ``product`` holds the factors of the path so far, ``passed`` which rows its features let through."""
+        f = feature[i]
+        left = values[f] <= threshold[i]
+        before = passed.get(f)
+        case = left + 2 if before is None else left + 2 * before
+        places, below = rows + case, 0.0
+        for c in (child[i], child[i] + 1):
+            if split[c]:
+                goes = left if c == child[i] else ~left
+                sums = walk(c, product * factor[c].take(case, axis=0), {**passed, f: goes if before is None else goes & before})
+                found[f] += (sums @ change[c]).take(places)
+                below = below + sums
+            elif c == child[i] or split[c - 1]:
+                found[f] += (product @ leaf_changes[i]).take(places)
+                below = below + product * leaves[i].take(case, axis=0)
+        return below
+
+    walk(0, np.ones((values.shape[1], len(t))), {})
+    return found
+
+
+def tree_shap(rows: DataFrame, forest: Forest, model_name: str = "random_forest", keys: Sequence[str] = ("zone_id", "time_window")) -> DataFrame:
+    """A row for each row to explain and feature: model, keys, feature, feature_value, shap_value and base_value.
+
+    ``base_value`` is the mean output over the training rows; with a row's
+    attributions it adds up to the forest's output.  Rows are sent to all tasks
+    in blocks of 20,000, each task walks its share of the trees, and the
+    attributions are summed by row.
+    """
+    spark, names = rows.sparkSession, list(forest.features)
+    n_trees = forest.nodes.select("tree").distinct().count()
+    base = forest.nodes.where("feature < 0").groupBy("tree").agg((F.sum(F.col("value") * F.col("cover")) / F.sum("cover")).alias("mean")).agg(F.avg("mean")).first()[0]
+    rows = rows.select(*keys, *(F.col(f).cast("double") for f in names))
+    inputs = rows.toArrow()
+    nodes = forest.nodes.repartitionByRange(min(n_trees, 4 * spark.sparkContext.defaultParallelism), "tree").sortWithinPartitions("tree", "node")
+    blocks = []
+    for start in range(0, max(len(inputs), 1), BLOCK_ROWS):
+        block = inputs.slice(start, BLOCK_ROWS)
+        held = spark.sparkContext.broadcast(np.stack([block[f].to_numpy() for f in names]))
+
+        def explain(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
+            values, total = held.value, np.zeros(held.value.shape)
+            for tree in trees_of(batches):
+                for at in range(0, values.shape[1], WALK_ROWS):
+                    total[:, at : at + WALK_ROWS] += explain_tree(tree, values[:, at : at + WALK_ROWS])
+            for i, row in enumerate(total.T):
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([row / n_trees])], ["row", "shap"])
+
+        summed = nodes.mapInArrow(explain, "row long, shap array<double>").select("row", F.posexplode("shap").alias("place", "part")).groupBy("row", "place").agg(F.sum("part").alias("shap_value"))
+        numbered = spark.createDataFrame(block.append_column("row", pa.array(range(len(block)))), StructType([*rows.schema.fields, StructField("row", LongType())]))
+        values = F.explode(F.array(*(F.struct(F.lit(i).alias("place"), F.lit(f).alias("feature"), F.col(f).alias("feature_value")) for i, f in enumerate(names)))).alias("v")
+        blocks.append(numbered.select("row", *keys, values).select("row", *keys, "v.*").join(summed, ["row", "place"]))
+    return reduce(DataFrame.unionByName, blocks).select(F.lit(model_name).alias("model"), *keys, "feature", "feature_value", "shap_value", F.lit(base).alias("base_value"))

@@ -8,6 +8,7 @@ the failure flags.  The report jobs are views of that run.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +19,17 @@ from pyspark.sql import functions as F
 from zonecast.attribution import reports
 from zonecast.attribution.kernel_shap import LinearFunction, kernel_shap as kernel_attributions
 from zonecast.attribution.linear_shap import linear_shap as linear_attributions
-from zonecast.attribution.tree_shap import forest_trees, tree_shap as tree_attributions
+from zonecast.attribution.tree_shap import tree_shap as tree_attributions
 from zonecast.models import forecasters as fc
 from zonecast.models.design import assemble
+from zonecast.models.store import data_key
 from zonecast.operators import features, splits
 from zonecast.operators.errors import prediction_errors
 from zonecast.plans.demand_jobs import build_features
-from zonecast.plans.model_jobs import _split_tables
-from zonecast.session import cut_lineage, fresh_folder
+from zonecast.plans.model_jobs import _split_tables, fitted_forest, fitted_linear
+from zonecast.session import cut_lineage, storage_root
 from zonecast.settings import ForestParams, PipelineSettings
+from zonecast.sources import stages
 
 DEFAULT = PipelineSettings()
 
@@ -46,43 +49,36 @@ def explain(
     forest: ForestParams = ForestParams(),
     settings: PipelineSettings = DEFAULT,
 ) -> Explanation:
-    names = features.feature_names(settings)
-    _, train, test = _split_tables(spark, tables_dir, settings)
-    linear = fc.fit_linear(train, names)
-    forest_model = fc.fit_forest(train, names, forest)
+    """Attributions of both forecasters and all their test errors, stored by the data so that every report reads the same run."""
+    table, train, test = _split_tables(spark, tables_dir, settings)
+    linear, forest_model = fitted_linear(train, settings), fitted_forest(train, forest, settings)
+    key = data_key(table, forest, n_rows, seed, settings)
     scored = fc.scored("linear_regression", linear.raw_predictions(test)).unionByName(
         fc.scored("random_forest", forest_model.raw_predictions(test))
     )
-    errors = cut_lineage(prediction_errors(scored, ["model"], settings.failure_percentile), "test-errors")
+    stored = lambda name, build: stages.materialize_stage(spark, os.path.join(storage_root(spark), f"{name}-{key}"), build)
+    errors = stored("test-errors", lambda: prediction_errors(scored, ["model"], settings.failure_percentile))
     sample = splits.sample_rows(test, n_rows, seed)
     explained = cut_lineage(test.join(sample, ["zone_id", "time_window"], "left_semi"), "explained-rows")
     lin = linear_attributions(
         explained, linear.model.coefficients.tolist(), linear.model.intercept, linear.scaler
     )
-    model_dir = fresh_folder(spark, "forest")
-    forest_model.model.write().save(model_dir)
-    tree = tree_attributions(explained, forest_trees(spark, model_dir), names)
-    attributions = cut_lineage(lin.unionByName(tree), "attributions")
+    attributions = stored("attributions", lambda: lin.unionByName(tree_attributions(explained, forest_model.forest)))
     flagged = reports.with_failure_flags(attributions, errors)
     return Explanation(attributions, flagged, errors)
 
 
 def linear_shap(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    names = features.feature_names(settings)
     _, train, test = _split_tables(spark, tables_dir, settings)
-    linear = fc.fit_linear(train, names)
+    linear = fitted_linear(train, settings)
     explained = test.join(splits.sample_rows(test, 5000, 42), ["zone_id", "time_window"], "left_semi")
     return linear_attributions(explained, linear.model.coefficients.tolist(), linear.model.intercept, linear.scaler)
 
 
 def tree_shap(spark: SparkSession, tables_dir: str, forest: ForestParams = ForestParams(), settings: PipelineSettings = DEFAULT) -> DataFrame:
-    names = features.feature_names(settings)
     _, train, test = _split_tables(spark, tables_dir, settings)
-    model = fc.fit_forest(train, names, forest)
     explained = test.join(splits.sample_rows(test, 5000, 42), ["zone_id", "time_window"], "left_semi")
-    model_dir = fresh_folder(spark, "forest")
-    model.model.write().save(model_dir)
-    return tree_attributions(explained, forest_trees(spark, model_dir), names)
+    return tree_attributions(explained, fitted_forest(train, forest, settings).forest)
 
 
 def kernel_shap(spark: SparkSession, tables_dir: str, n_rows: int = 5000, k: int = 50, seed: int = 42, settings: PipelineSettings = DEFAULT) -> DataFrame:
@@ -95,7 +91,7 @@ def kernel_shap(spark: SparkSession, tables_dir: str, n_rows: int = 5000, k: int
     """
     names = features.feature_names(settings)
     _, train, test = _split_tables(spark, tables_dir, settings)
-    linear = fc.fit_linear(train, names)
+    linear = fitted_linear(train, settings)
     explained = cut_lineage(test.join(splits.sample_rows(test, n_rows, seed), ["zone_id", "time_window"], "left_semi"), "explained-rows")
     centroids = kmeans_centroids(explained, names, k, seed).collect()
     background = np.array([list(r["features"]) for r in centroids], dtype=float)

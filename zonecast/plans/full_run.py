@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from zonecast.attribution import reports
 from zonecast.attribution.linear_shap import linear_shap
-from zonecast.attribution.tree_shap import forest_trees, tree_shap
-from zonecast.models import forecasters as fc
+from zonecast.attribution.tree_shap import tree_shap
+from zonecast.models import forecasters as fc, store
 from zonecast.models import sequence as seq
 from zonecast.operators import explore, features, metrics, splits
 from zonecast.operators.errors import prediction_errors
@@ -84,11 +84,9 @@ def full_run(
 
     # Forecasters on the time-ordered split; test forecasts of every model.
     train, test = splits.train_rows(ft, settings), splits.test_rows(ft, settings)
-    linear = fc.fit_linear(train, names)
-    forest_model = fc.fit_forest(train, names, forest)
-    # Stored under out_dir/models: both regressors, the scaler and the forest's feature order.
+    linear, forest_model = model_jobs.fitted_linear(train, settings), model_jobs.fitted_forest(train, forest, settings)
     models_dir = os.path.join(out_dir, "models")
-    model_jobs.save_models(spark, out_dir, linear, forest_model)
+    store.save_all({"linear_regression": linear, "random_forest": forest_model}, models_dir)
     preds = fc.scored("linear_regression", linear.raw_predictions(test)).unionByName(
         fc.scored("random_forest", forest_model.raw_predictions(test))
     ).select("model", "zone_id", "time_window", "y_true", "y_pred")
@@ -116,7 +114,7 @@ def full_run(
     # Attributions of the linear and forest forecasts on one seeded sample.
     explained = test.join(splits.sample_rows(test, explain_rows, settings.seed), ["zone_id", "time_window"], "left_semi")
     lin = linear_shap(explained, linear.model.coefficients.tolist(), linear.model.intercept, linear.scaler)
-    tree = tree_shap(explained, forest_trees(spark, os.path.join(models_dir, "random_forest")), names)
+    tree = tree_shap(explained, forest_model.forest)
     attr_dir = os.path.join(out_dir, "attributions")
     stages.write_stage(lin.unionByName(tree), os.path.join(attr_dir, "values"), partition_by=["model"])
     manifest.append(("attributions/values", os.path.join(attr_dir, "values")))

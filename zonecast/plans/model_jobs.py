@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.models import forecasters as fc
 from zonecast.models import sequence as seq
-from zonecast.models.design import Scaler, design_matrix as build_design_matrix, fit_scaler
+from zonecast.models import store
+from zonecast.models.design import design_matrix as build_design_matrix, fit_scaler
 from zonecast.operators import features, metrics, sequences, splits
 from zonecast.plans.demand_jobs import build_features
 from zonecast.session import cut_lineage, fresh_folder, storage_root
@@ -101,16 +101,28 @@ def sequence_forecast(spark: SparkSession, tables_dir: str, params: SequencePara
     return seq.sequence_forecast(design.where(F.col("split") == "test"), model)
 
 
+def fitted_linear(train: DataFrame, settings: PipelineSettings = DEFAULT) -> fc.LinearForecaster:
+    """The stored least-squares forecaster for these rows, fitted if there is none."""
+    names = features.feature_names(settings)
+    return store.fitted(train.sparkSession, "linear-forecaster", train, tuple(names), lambda: fc.fit_linear(train, names), store.save_linear, store.load_linear)
+
+
+def fitted_forest(train: DataFrame, params: ForestParams = ForestParams(), settings: PipelineSettings = DEFAULT) -> fc.ForestForecaster:
+    """The stored forest forecaster for these rows, fitted if there is none."""
+    names = features.feature_names(settings)
+    return store.fitted(train.sparkSession, "forest-forecaster", train, (*names, params), lambda: fc.fit_forest(train, names, params), store.save_forest, store.load_forest)
+
+
 def linear_forecast(spark: SparkSession, tables_dir: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Score the test rows one step ahead by least squares; the fitted model is kept."""
     _, train, test = _split_tables(spark, tables_dir, settings)
-    model = fc.fit_linear(train, features.feature_names(settings))
-    return fc.scored("linear_regression", model.raw_predictions(test))
+    return fc.scored("linear_regression", fitted_linear(train, settings).raw_predictions(test))
 
 
 def forest_forecast(spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams(), settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Score the test rows one step ahead by the forest; the fitted model is kept."""
     _, train, test = _split_tables(spark, tables_dir, settings)
-    model = fc.fit_forest(train, features.feature_names(settings), params)
-    return fc.scored("random_forest", model.raw_predictions(test))
+    return fc.scored("random_forest", fitted_forest(train, params, settings).raw_predictions(test))
 
 
 def model_comparison(
@@ -122,13 +134,11 @@ def model_comparison(
 ) -> DataFrame:
     """Fit both forecasters, store test predictions side by side, metrics and models.
 
-    Returns one metrics row per model plus the training-mean baseline.
+    Returns one metrics row per model.
     """
     out_dir = out_dir or fresh_folder(spark, "model-comparison")
-    names = features.feature_names(settings)
     _, train, test = _split_tables(spark, tables_dir, settings)
-    linear = fc.fit_linear(train, names)
-    forest_model = fc.fit_forest(train, names, forest)
+    linear, forest_model = fitted_linear(train, settings), fitted_forest(train, forest, settings)
     preds = fc.scored("linear_regression", linear.raw_predictions(test)).unionByName(
         fc.scored("random_forest", forest_model.raw_predictions(test))
     )
@@ -137,28 +147,10 @@ def model_comparison(
     stages.write_stage(wide.drop("run_id"), os.path.join(out_dir, "predictions"))
     table = metrics.model_metrics(preds, ["model"])
     stages.write_stage(table, os.path.join(out_dir, "metrics"))
-    save_models(spark, out_dir, linear, forest_model)
+    store.save_all({"linear_regression": linear, "random_forest": forest_model}, os.path.join(out_dir, "models"))
     return stages.read_stage(spark, os.path.join(out_dir, "metrics")).select("model", "MAE", "RMSE", "MAPE")
 
 
-def save_models(spark: SparkSession, out_dir: str, linear: fc.LinearForecaster, forest: fc.ForestForecaster) -> None:
-    """Store the forest with Spark's own persistence, and the linear model and the scaler as tables."""
-    linear.model.to_frame(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "models", "linear_regression"))
-    forest.model.write().overwrite().save(os.path.join(out_dir, "models", "random_forest"))
-    linear.scaler.to_frame(spark).write.mode("overwrite").parquet(os.path.join(out_dir, "models", "scaler"))
-    spark.createDataFrame([(i + 1, f) for i, f in enumerate(forest.features)], "position INT, feature STRING").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "models", "forest_features"))
-
-
-def load_models(spark: SparkSession, out_dir: str) -> tuple[fc.LinearForecaster, fc.ForestForecaster]:
-    scaler = Scaler.from_frame(spark.read.parquet(os.path.join(out_dir, "models", "scaler")))
-    linear = fc.LeastSquares.from_frame(spark.read.parquet(os.path.join(out_dir, "models", "linear_regression")))
-    forest = RandomForestRegressionModel.load(os.path.join(out_dir, "models", "random_forest"))
-    order = sorted(spark.read.parquet(os.path.join(out_dir, "models", "forest_features")).collect(), key=lambda r: r[0])
-    return fc.LinearForecaster(linear, scaler), fc.ForestForecaster(forest, tuple(r[1] for r in order))
-
-
 def model_store(
     spark: SparkSession,
     tables_dir: str,
@@ -172,17 +164,15 @@ def model_store(
     the recurrent forecaster's weights.
     """
     out_dir = fresh_folder(spark, "model-store")
-    names = features.feature_names(settings)
     ft, train, test = _split_tables(spark, tables_dir, settings)
-    linear = fc.fit_linear(train, names)
-    forest_model = fc.fit_forest(train, names, forest)
-    save_models(spark, out_dir, linear, forest_model)
-    linear2, forest2 = load_models(spark, out_dir)
+    models = {"linear_regression": fitted_linear(train, settings), "random_forest": fitted_forest(train, forest, settings)}
+    store.save_all(models, os.path.join(out_dir, "models"))
+    loaded = store.load_all(spark, os.path.join(out_dir, "models"))
     keys = ["zone_id", "time_window"]
     pairs = []
-    for name, a, b in (("linear_regression", linear, linear2), ("random_forest", forest_model, forest2)):
-        pa = a.raw_predictions(test).select(*keys, F.col("y_pred_raw").alias("a"))
-        pb = b.raw_predictions(test).select(*keys, F.col("y_pred_raw").alias("b"))
+    for name, model in models.items():
+        pa = model.raw_predictions(test).select(*keys, F.col("y_pred_raw").alias("a"))
+        pb = loaded[name].raw_predictions(test).select(*keys, F.col("y_pred_raw").alias("b"))
         pairs.append((name, pa, pb))
     if sequence is not None:
         lstm, design = fitted_sequence_model(spark, tables_dir, sequence, settings=settings, feature_rows=ft)

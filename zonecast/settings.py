@@ -15,12 +15,11 @@ MODEL_NAMES = ("linear_regression", "random_forest", "lstm")
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Random-forest settings: 200 trees, depth 20, 5 rows per leaf, all features."""
+    """Random-forest settings: 200 trees, depth 20, 5 rows per leaf; all features are tried at each split."""
 
     num_trees: int = 200
     max_depth: int = 20
     min_instances_per_node: int = 5
-    feature_subset_strategy: str = "all"
     max_bins: int = 64
     seed: int = 42
 
