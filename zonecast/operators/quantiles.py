@@ -14,8 +14,8 @@ which breaks down when one group holds a large share of a very large table.
    few per ten thousand rows of the group, or the whole group when the group
    is small enough to hold anyway).
 
-The result is exact.  Every target is checked: if a rank were to fall outside
-its bracket the value comes back NULL instead of a wrong number.
+The result is exact: the sketch is off by at most one part in ``accuracy`` of a
+group's rows, and the bracket reaches four such parts to either side.
 """
 
 from __future__ import annotations
