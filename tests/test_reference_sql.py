@@ -69,6 +69,9 @@ FORECAST_KEYS = {
     "top_common_failure_zones": ["run_id", "zone_id"],
     "predictions_wide": ["run_id", "zone_id", "time_window"],
     "failure_report": ["run_id", "model", "zone_id"],
+    "failure_patterns": ["run_id", "model", "hour", "is_weekend", "demand_bin", "Borough"],
+    "chart_series": ["run_id", "chart", "model", "point"],
+    "model_choice": ["run_id", "strategy"],
 }
 
 # Rows of one group that repeat the same key: compare them as whole rows.

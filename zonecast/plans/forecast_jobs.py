@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import errors as err
-from zonecast.operators import metrics, overlap, slices
+from zonecast.operators import charts, choice, metrics, overlap, patterns, slices
 from zonecast.plans.tables import TableFolder
 from zonecast.session import cut_lineage, fresh_folder
 from zonecast.sources import stages
@@ -202,3 +202,21 @@ def store_failure_report(
     for name, df in tables.items():
         stages.write_stage(df, os.path.join(out_dir, name))
     return errors, ["errors", "zone_report", *tables]
+
+
+def failure_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of hour, weekend, demand level and borough, with their failure rate and the highest of their parts."""
+    return patterns.failure_patterns(flagged_errors(spark, tables_dir), TableFolder(tables_dir).zones(spark))
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled points of all report charts."""
+    return charts.chart_series(cut_lineage(flagged_errors(spark, tables_dir), "flagged-errors"), TableFolder(tables_dir).zones(spark))
+
+
+def model_choice(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Choose a model for each run, zone and hour from past errors, store the choice, and measure it on later cells."""
+    store = store or fresh_folder(spark, "chosen-models")
+    rows = cut_lineage(choice.past_and_test(TableFolder(tables_dir).forecasts(spark)), "past-and-test")
+    stages.write_stage(choice.chosen_models(rows), store)
+    return choice.compare_choices(rows, stages.read_stage(spark, store))

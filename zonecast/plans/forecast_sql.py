@@ -239,7 +239,83 @@ SELECT run_id, zone_id, time_window, max(y_true) AS y_true,
 FROM forecasts GROUP BY run_id, zone_id, time_window
 """
 
+FAILURE_PATTERNS_SQL = _w(FLAGGED_CTE) + """,
+named AS (
+    SELECT run_id, model, hour, is_weekend, is_failure, Borough,
+           CASE WHEN y_true >= 500 THEN '500+' WHEN y_true >= 250 THEN '250-499' WHEN y_true >= 100 THEN '100-249'
+                WHEN y_true >= 50 THEN '50-99' WHEN y_true >= 25 THEN '25-49' WHEN y_true >= 10 THEN '10-24'
+                WHEN y_true >= 5 THEN '5-9' WHEN y_true >= 1 THEN '1-4' WHEN y_true >= 0 THEN '0' END AS demand_bin
+    FROM fe LEFT JOIN taxi_zones ON LocationID = zone_id
+),
+rates AS (
+    SELECT run_id, model, hour, is_weekend, demand_bin, Borough, grouping(hour, is_weekend, demand_bin, Borough) AS unused,
+           count(*) AS total, CAST(sum(is_failure) AS BIGINT) AS failures, round_even(100.0 * sum(is_failure) / count(*), 2) AS failure_rate
+    FROM named GROUP BY run_id, model, CUBE (hour, is_weekend, demand_bin, Borough)
+    HAVING (grouping(demand_bin) = 1 OR demand_bin IS NOT NULL) AND (grouping(Borough) = 1 OR Borough IS NOT NULL)
+)
+SELECT c.run_id, c.model, c.hour, c.is_weekend, c.demand_bin, c.Borough, c.total, c.failures, c.failure_rate, max(p.failure_rate) AS parent_rate
+FROM rates c JOIN rates p
+  ON p.run_id = c.run_id AND p.model = c.model AND bit_count(p.unused) = bit_count(c.unused) + 1 AND (p.unused & c.unused) = c.unused
+ AND (p.hour IS NULL OR p.hour = c.hour) AND (p.is_weekend IS NULL OR p.is_weekend = c.is_weekend)
+ AND (p.demand_bin IS NULL OR p.demand_bin = c.demand_bin) AND (p.Borough IS NULL OR p.Borough = c.Borough)
+WHERE bit_count(c.unused) <= 2
+GROUP BY ALL
+"""
+
+CHART_SERIES_SQL = (
+    "WITH m AS (" + MODEL_METRICS_SQL + "), h AS (" + FAILURES_BY_HOUR_SQL + "), d AS (" + FAILURES_BY_DAY_SQL + "), b AS (" + FAILURES_BY_DEMAND_LEVEL_SQL
+    + "), t AS (" + MONTHLY_ERROR_TREND_SQL + "), z AS (" + TOP_FAILURE_ZONES_SQL + """),
+points AS (
+    SELECT run_id, 'metrics' AS chart, model, 1 AS point, 'MAE' AS label, MAE AS value FROM m
+    UNION ALL SELECT run_id, 'metrics', model, 2, 'RMSE', RMSE FROM m
+    UNION ALL SELECT run_id, 'metrics', model, 3, 'MAPE', MAPE FROM m
+    UNION ALL SELECT run_id, 'hour', model, hour, CAST(hour AS VARCHAR), failure_rate FROM h
+    UNION ALL SELECT run_id, 'day', model, day_of_week, day_name, failure_rate FROM d
+    UNION ALL SELECT run_id, 'demand', model, bin_order, demand_bin, failure_rate FROM b
+    UNION ALL SELECT run_id, 'month', model, month, strftime(make_date(2019, month, 1), '%b'), mae FROM t
+    UNION ALL SELECT run_id, 'zone', model, rank, CASE WHEN Zone IS NULL THEN 'Zone ' || zone_id ELSE zone_id || ' (' || Zone || ')' END, failure_rate FROM z
+)
+SELECT run_id, chart, model,
+       array_to_string(list_transform(string_split(model, '_'), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS model_title, CAST(point AS INTEGER) AS point, label, value
+FROM points
+"""
+)
+
+MODEL_CHOICE_SQL = _w(FLAGGED_CTE) + """,
+nm AS (SELECT run_id, count(DISTINCT model) AS n FROM e1 GROUP BY run_id),
+cells AS (
+    SELECT e1.run_id, zone_id, time_window FROM e1 JOIN nm ON nm.run_id = e1.run_id
+    GROUP BY e1.run_id, zone_id, time_window HAVING count(DISTINCT model) = max(nm.n)
+),
+times AS (
+    SELECT run_id, time_window, row_number() OVER (PARTITION BY run_id ORDER BY time_window) - 1 < floor(0.8::DOUBLE * count(*) OVER (PARTITION BY run_id)) AS past
+    FROM (SELECT DISTINCT run_id, time_window FROM cells)
+),
+r AS (SELECT e1.*, past FROM e1 JOIN cells USING (run_id, zone_id, time_window) JOIN times USING (run_id, time_window)),
+place AS (SELECT run_id, zone_id, hour, model, avg(abs_error) AS e FROM r WHERE past GROUP BY ALL),
+run AS (SELECT run_id, model, avg(abs_error) AS e FROM r WHERE past GROUP BY ALL),
+best AS (SELECT run_id, zone_id, hour, model FROM place QUALIFY row_number() OVER (PARTITION BY run_id, zone_id, hour ORDER BY e, model) = 1),
+usual AS (SELECT run_id, model FROM run QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY e, model) = 1),
+test AS (
+    SELECT r.*, coalesce(best.model, usual.model) AS chosen, row_number() OVER (PARTITION BY r.run_id, r.zone_id, r.time_window ORDER BY abs_error, r.model) AS place
+    FROM r JOIN usual ON usual.run_id = r.run_id
+    LEFT JOIN best ON best.run_id = r.run_id AND best.zone_id = r.zone_id AND best.hour = r.hour
+    WHERE NOT past
+),
+s AS (
+    SELECT model AS strategy, * FROM test
+    UNION ALL SELECT 'chosen', * FROM test WHERE model = chosen
+    UNION ALL SELECT 'best_possible', * FROM test WHERE place = 1
+)
+SELECT run_id, strategy, count(*) AS cells, avg(abs_error) AS MAE, sqrt(avg(squared_error)) AS RMSE,
+       100.0 * avg(CASE WHEN y_true > 0 THEN least(abs_error / y_true, 10.0) END) AS MAPE
+FROM s GROUP BY run_id, strategy
+"""
+
 FORECAST_QUERIES = {
+    "failure_patterns": FAILURE_PATTERNS_SQL,
+    "chart_series": CHART_SERIES_SQL,
+    "model_choice": MODEL_CHOICE_SQL,
     "prediction_errors": PREDICTION_ERRORS_SQL,
     "model_metrics": MODEL_METRICS_SQL,
     "error_summary": ERROR_SUMMARY_SQL,
