@@ -15,7 +15,7 @@ NODE_COLUMNS = ("node", "feature", "bin", "value", "cover")
 #: Nodes split at once, which bounds the memory of their histograms.
 AT_ONCE = 2048
 #: Rows whose bins fit into a processor's cache.
-CACHED_ROWS = 32768
+CACHED_ROWS = 8192
 
 
 @dataclass
