@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonecast.operators.errors import prediction_errors
 from zonecast.operators.panel import bucketed_trips
@@ -24,6 +25,19 @@ from zonecast.sources.trips import TRIP_SCHEMA, clean_trips
 DEFAULT = PipelineSettings()
 
 
+def _arriving(spark: SparkSession, schema: StructType, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The files of ``source_dir`` as a stream.
+
+    A batch takes all files present unless ``files_per_batch`` limits it.  Each
+    batch has fixed costs, so their number should follow how often a job is
+    started, not into how many files its writers split their rows.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
+
+
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
@@ -38,7 +52,7 @@ def start_demand_stream(
     sink_dir: str,
     checkpoint_dir: str,
     settings: PipelineSettings = DEFAULT,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Count valid trips per zone and bucket as trip files arrive in ``source_dir``.
 
@@ -48,7 +62,7 @@ def start_demand_stream(
     """
     cols = ["tpep_pickup_datetime", "PULocationID", "source_file"]
     schema = TRIP_SCHEMA.__class__([f for f in TRIP_SCHEMA.fields if f.name in cols])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = _arriving(spark, schema, source_dir, files_per_batch)
     counts = (
         bucketed_trips(clean_trips(stream, settings), settings)
         .groupBy("time_window", "zone_id")
@@ -83,7 +97,7 @@ def start_failure_rate_stream(spark: SparkSession, source_dir: str, store_dir: s
     batch first stores its rows, then recomputes the hourly report of just the
     run and model groups the batch touched, over all their stored rows.
     """
-    stream = spark.readStream.schema(FORECAST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = _arriving(spark, FORECAST_SCHEMA, source_dir, files_per_batch)
     rows_dir = os.path.join(store_dir, "rows")
     report_dir = os.path.join(store_dir, "reports")
 
