@@ -90,12 +90,13 @@ def current_demand_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- failure rates
 
 
-def start_failure_rate_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str, files_per_batch: int = 1):
+def start_failure_rate_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str, files_per_batch: int | None = None):
     """Keep per-hour failure rates of stored forecasts current as rows arrive.
 
     A failure threshold depends on every row of its run and model, so each
     batch first stores its rows, then recomputes the hourly report of just the
-    run and model groups the batch touched, over all their stored rows.
+    run and model groups the batch touched, over all their stored rows.  Small
+    batches would therefore read the stored rows again and again.
     """
     stream = _arriving(spark, FORECAST_SCHEMA, source_dir, files_per_batch)
     rows_dir = os.path.join(store_dir, "rows")
