@@ -14,7 +14,7 @@ from zonecast.attribution.tree_shap import explain_tree, tree_shap
 from zonecast.models import forest as forests, store
 from zonecast.models.forecasters import fit_forest, fit_linear
 from zonecast.models.forest import Tree, bin_edges
-from zonecast.models.trees import grow
+from zonecast.models.trees import count, grow
 from zonecast.session import fresh_folder
 from zonecast.settings import ForestParams
 
@@ -55,6 +55,19 @@ def test_a_tree_equals_one_that_tries_every_split(sample):
     assert np.allclose([expected[n] for n in node], np.stack([value, cover], axis=1))
 
 
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_histograms_are_the_same_with_and_without_usual_bins(sample, share):
+    x, bins = sample[0], np.array([7, 7, 7, 1])
+    draw = np.random.default_rng(5)
+    labels, rows, slot = draw.integers(1, 9, 900) * (draw.random(900) < share), draw.permutation(900)[:700], draw.integers(0, 3, 700)
+    expected = np.zeros((2, 3, bins.sum()))
+    for feature, start in enumerate((0, 7, 14)):
+        np.add.at(expected[0], (slot, start + x[rows, feature]), 1)
+        np.add.at(expected[1], (slot, start + x[rows, feature]), labels[rows])
+    for usual in ([-1] * 4, [0, 3, 6, 0]):
+        assert np.array_equal(count(x, bins, np.array(usual), rows, slot, 3, labels.astype(float)), expected)
+
+
 def as_tree(x: np.ndarray, y: np.ndarray) -> Tree:
     nodes = grow(x, y, np.array([7, 7, 7, 1]), max_depth=7, least=5)
     order = np.argsort(nodes[0])
