@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from zonecast.llm import repeats
 from zonecast.llm.chat import escape, escape_role, fold, format_conversations, read_conversations, unescape, unescape_role
 from zonecast.llm.components import components
 from zonecast.llm.decontamination import benchmark_matches, drop_matches
-from zonecast.llm.encode import encoder, read_tokenizer
+from zonecast.llm.encode import Encoder, encoder, read_tokenizer
 from zonecast.llm.neighbours import nearest
 from zonecast.llm.packing import cuts, pack_documents
 from zonecast.llm.personal_data import personal_spans, redact
@@ -84,6 +85,17 @@ def test_packing_places_each_id_once(docs, empty, ids, tokenizer):
     assert all(sum(cuts(n, 4096)) == n for n in range(4096))
 
 
+def test_new_words_are_encoded_together_whatever_stop_follows(tokenizer):
+    work, calls = Encoder(read_tokenizer(tokenizer)), []
+    learn_joined = work.learn_joined
+    work.learn_joined = lambda tokenizer, words: calls.append(words) or learn_joined(tokenizer, words)
+    texts = ["Mirabo, senkit. Mirabo", "tolva. tolva, É\u0301t\u00e9. x., 7. ., a\x01b. \x01.", None, "Senkit, olvo"]
+    ids, counts = work.encode(pa.array(texts))
+    whole = [work.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(whole, []) and counts.tolist() == [len(w) for w in whole]
+    assert len(calls) == 2 and {"mirabo", "senkit", "tolva", "olvo"} <= {*calls[0]}
+
+
 def test_token_files_give_back_all_ids(spark, docs, empty, ids, tokenizer):
     path = fresh_folder(spark, "token-files")
     again = docs.unionByName(docs.where("doc_id = 4")).unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import repeat
 from unicodedata import is_normalized
 
 import numpy as np
@@ -68,6 +69,7 @@ class Encoder:
         splits = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
         self.by_letters = self.by_word and cases == {"NFC", "Replace", "Lowercase"} and [x["type"] for x in splits] == ["Split", "ByteLevel"] and splits[0]["pattern"] == {"Regex": LETTER_RUNS}
         if self.by_letters:
+            self.stops = {end: ids(end)[0] for end in ",."}
             self.letters = Tokenizer.from_str(spec)
             self.letters.normalizer = normalizers.Sequence([])
             self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -101,28 +103,24 @@ class Encoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember their ids."""
+        ended = []
         if self.by_letters:
-            for end in ",.":
-                ended = [w for w in words if w[-1:] == end and w[:-1].isalpha()]
-                if ended:
-                    left = set(ended)
-                    words = [w for w in words if w not in left]
-                    if new := {w[:-1] for w in ended} - self.known.keys():
-                        words = [w for w in words if w not in new]
-                        self.learn([*new])
-                    slots = np.array([self.known[w[:-1]] for w in ended])
-                    counts = self.counts[slots] + 1
-                    ids = self.ids[flat(counts, self.starts[slots])]
-                    ids[np.cumsum(counts) - 1] = self.tokenizer.encode(end, add_special_tokens=False).ids[0]
-                    self.remember(ended, ids, counts)
+            ended = [w for w in words if w[-1:] in self.stops and w[:-1].isalpha()]
+            words = [*{*words, *(w[:-1] for w in ended)}.difference(self.known, ended)]
             simple = [w for w in words if w.isalpha() and w.islower() and is_normalized("NFC", w)]
             self.learn_joined(self.letters, simple)
-            words = [*(set(words) - set(simple))]
+            words = [*set(words).difference(simple)]
         self.learn_joined(self.tokenizer, [w for w in words if MARK not in w])
         for w in words:
             if MARK in w:
                 ids = self.tokenizer.encode(w, add_special_tokens=False).ids
                 self.remember([w], np.array(ids, np.uint32), np.array([len(ids)]))
+        if ended:
+            slots = np.array([self.known[w[:-1]] for w in ended])
+            counts = self.counts[slots] + 1
+            ids = self.ids[flat(counts, self.starts[slots])]
+            ids[np.cumsum(counts) - 1] = [self.stops[w[-1]] for w in ended]
+            self.remember(ended, ids, counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each has; a null text has none."""
@@ -133,12 +131,16 @@ class Encoder:
         texts = texts.take(pa.array(np.arange(len(texts))))  # a copy, as ascii_lower misreads slices
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.by_letters else texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
         if len(self.known) > REMEMBERED:
             self.forget()
-        if new := [w for w in words if w not in self.known]:
-            self.learn(new)
-        slots = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy(zero_copy_only=False)]
+        slots = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            unknown = [words[i] for i in new]
+            self.learn(unknown)
+            slots[new] = [self.known[w] for w in unknown]
+        slots = slots[coded.indices.to_numpy(zero_copy_only=False)]
         counts = self.counts[slots]
         ids = self.ids[flat(counts, self.starts[slots])]
         before = np.concatenate([[0], np.cumsum(counts)])
