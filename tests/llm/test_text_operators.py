@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from zonecast.llm import repeats
+from zonecast.llm import repeats, suffix_array as suffix_arrays
 from zonecast.llm.chat import escape, escape_role, fold, format_conversations, read_conversations, unescape, unescape_role
 from zonecast.llm.components import components
 from zonecast.llm.decontamination import benchmark_matches, drop_matches
@@ -262,6 +262,17 @@ def test_suffix_arrays_and_shared_lengths_match_sorting():
             assert shared[b] == next(k for k in range(len(text)) if text[a + k] != text[b + k])
 
 
+@pytest.mark.parametrize("short", [0, 1 << 18])
+def test_names_are_sorted_by_ranks_if_they_are_few(monkeypatch, short):
+    calls, induce = [], suffix_arrays._induce
+    monkeypatch.setattr(suffix_arrays, "SHORT", short)
+    monkeypatch.setattr(suffix_arrays, "_induce", lambda *a: calls.append(1) or induce(*a))
+    random = np.random.default_rng(6)
+    text = np.concatenate([np.tile(random.integers(2, 5, 7), 60), [1], random.integers(2, 4, 300), np.tile([2, 3], 90), [0]])
+    assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+    assert (len(calls) == 2) == (short > 0)
+
+
 def test_neighbours_are_the_nearest(spark):
     random = np.random.default_rng(5)
     points = random.normal(size=(600, 16)).round(3)
