@@ -24,7 +24,7 @@ from zonecast.llm.personal_data import personal_spans, redact
 from zonecast.llm.repeats import remove_repeats
 from zonecast.llm.simhash import drop_near_copies, fingerprint_texts, near_copy_groups
 from zonecast.llm.suffix_array import common_prefixes, suffix_array
-from zonecast.llm.suffix_model import score_documents
+from zonecast.llm.suffix_model import by_group, count_words, from_groups, score_documents
 from zonecast.llm.token_files import EliasFano, read_token_files, write_token_files
 from zonecast.llm.toxicity import drop_flagged, fit_chain, flag_texts
 from zonecast.session import fresh_folder
@@ -169,6 +169,18 @@ def test_scores_match_plain_counts(docs, empty, texts):
     assert score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_words_travel_as_one_list_for_each_block_and_group():
+    rows = pa.table({"group": [3, 3], "block": [1, 2], "words": [["lorem", "x"], ["ipsum", "lorem"]], "trained": [[2, 0], [1, 3]]})
+    found = count_words(rows)
+    assert [np.frombuffer(t, "<u8").tolist() for t in found["totals"].to_pylist()] == [[5, 0], [1, 5]]
+    assert (found["word"].to_pylist(), found["count"].to_pylist()) == ([["lorem", "x"], ["ipsum"]], [[5, 0], [1]])
+
+    numbers = np.random.default_rng(1).integers(0, 1 << 63, 100).astype(np.uint64)
+    group, order, ends = by_group(numbers, 7)
+    totals = [{"group": int(g), "totals": part.tobytes()} for g, part in zip(group, np.split((numbers % np.uint64(1000))[order], ends[:-1]), strict=True)]
+    assert (from_groups(numbers, 7, pa.scalar(totals[::-1])) == numbers % np.uint64(1000)).all()
+
+
 def test_the_word_before_tells_the_next(spark):
     # Made-up texts in which each word fixes the one after it, or none does.
     chained = [(i, " ".join(WORDS[(i + k) % len(WORDS)] for k in range(40))) for i in range(60)]

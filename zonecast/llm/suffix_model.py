@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.session import cut_lineage
@@ -23,7 +23,9 @@ from zonecast.session import cut_lineage
 EDGE = 0x20
 #: Bytes of text whose words share one list.
 BLOCK = 1 << 23
-#: Training words for which one more task group counts followers.
+#: Blocks for which one more group counts words.
+GROUP_BLOCKS = 4
+#: Training words for which one more group counts followers.
 GROUP_WORDS = 1 << 18
 #: Bits that number a leading word; the other bits of 64 hold the next word's hash.
 LEADING_BITS = 17
@@ -157,9 +159,24 @@ def fit_suffix_tree(words: DataFrame, depth: int = 4, least_share: float = 5e-5,
     return SuffixTree({c: n for c, n in counts.items() if all(c[i:] in counts for i in range(len(c)))}, divergence)
 
 
-def pair_groups(pairs: np.ndarray, groups: int) -> np.ndarray:
-    """The group that counts each pair."""
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+def by_group(numbers: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal words or pairs, given as numbers, out to the groups that count them.
+
+    Returns the groups that get any, an order of the numbers by group, and
+    where each group ends in it.
+    """
+    group = ((numbers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(group[order])) + 1, len(group)) if len(group) else np.zeros(0, int)
+    return group[order][ends - 1], order, ends
+
+
+def from_groups(numbers: np.ndarray, groups: int, totals: pa.Scalar) -> np.ndarray:
+    """The total of each number, from the lists that the groups gave back."""
+    found = np.zeros(len(numbers), np.int64)
+    if len(numbers):
+        found[by_group(numbers, groups)[1]] = np.frombuffer(b"".join(x[1] for x in sorted((x["group"], x["totals"]) for x in totals.as_py())), "<u8")
+    return found
 
 
 def following(leading: np.ndarray, codes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +208,21 @@ def slices(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
+def count_words(rows: pa.Table) -> pa.Table:
+    """Add up one group's words over all blocks.
+
+    Gives each block its words' totals, and lists each word once, in the row
+    of the first block that has it.
+    """
+    coded = rows["words"].combine_chunks().flatten().dictionary_encode()
+    at, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(rows["words"]).to_numpy())
+    n = np.bincount(at, rows["trained"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+    # The dictionary has the words in the order in which they first occur.
+    listed = pa.array(np.append(0, np.maximum.accumulate(at)[ends - 1] + 1).astype(np.int32))
+    columns = [rows["block"], rows["group"], slices(n[at].astype("<u8"), ends), pa.ListArray.from_arrays(listed, coded.dictionary), pa.ListArray.from_arrays(listed, pa.array(n))]
+    return pa.table(columns, ["block", "group", "totals", "word", "count"])
+
+
 def count_followers(rows: pa.Table) -> pa.Table:
     """Add up one group's pairs over all blocks, and measure how each leading word shifts what follows.
 
@@ -238,13 +270,22 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = cut_lineage(word_blocks(docs, held_out), "word-blocks")
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "x")).select("block", "place", F.col("x.words").alias("word"), F.col("x.trained").alias("trained"))
-    every = Window.partitionBy("word")
-    listed = listed.select("block", "place", "word", F.sum("trained").over(every).alias("count"), F.row_number().over(every.orderBy("block")).alias("nth"))
-    listed = cut_lineage(listed, "words")
-    once = listed.where("nth = 1 and count > 0").select("word", "count")
+    texts, n_blocks = blocks.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0)), F.count("*")).first()
+    word_groups = 1 + n_blocks // GROUP_BLOCKS
+    hashes = F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")
+
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *lists in zip(*batch.columns, strict=True):
+                words, trained, hashed = (x.values for x in lists)
+                group, order, ends = by_group(hashed.to_numpy().view(np.uint64), word_groups)
+                offsets = pa.array(np.append(0, ends).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(np.full(len(ends), block.as_py())), *(pa.ListArray.from_arrays(offsets, v.take(pa.array(order))) for v in (words, trained))], ["group", "block", "words", "trained"])
+
+    listed = blocks.select("block", "words", "trained", hashes).mapInArrow(send_words, "group long, block long, words array<string>, trained array<long>").groupBy("group")
+    listed = cut_lineage(listed.applyInArrow(count_words, "block long, group long, totals binary, word array<string>, count array<long>"), "words")
+    once = listed.select(F.inline(F.arrays_zip("word", "count"))).where("count > 0")
     tokens, distinct = once.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    texts = blocks.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0))).first()[0]
     # Each distinct word counts once, as the letters only matter for words hardly seen.
     tree, seen, new = fit_suffix_tree(once.withColumn("count", F.lit(1).cast("long"))), tokens, max(1, distinct)
     total, distinct = tokens + texts, distinct + (texts > 0)
@@ -252,19 +293,14 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
     leading = np.unique(np.array([r[0] for r in once.where(F.col("count") >= max(least_share, 1e-5) * tokens).select(F.xxhash64("word")).collect()], np.int64))
     groups = 1 + tokens // GROUP_WORDS
 
-    def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likely = np.log10((batch.column(3).to_numpy() + new * 10 ** tree.score(batch.column(2)) + 1e-300) / (seen + new))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(likely), batch.column(4)], ["block", "place", "count", "score", "hash"])
-
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's texts with their sums in the empty context, and the distinct pairs in them."""
         for batch in batches:
             for i in range(len(batch)):
                 row = dict(zip(batch.schema.names, (c[i] for c in batch.columns), strict=True))
-                place, count, alone, hashes = (row[k].values.to_numpy() if row[k].is_valid else np.zeros(0, t) for k, t in (("place", int), ("count", int), ("score", float), ("hash", int)))
-                order = np.argsort(place)
-                count, alone, hashes = count[order], alone[order], hashes[order]
+                hashes = row["hashes"].values.to_numpy()
+                count = from_groups(hashes.view(np.uint64), word_groups, row["totals"])
+                alone = np.log10((count + new * 10 ** tree.score(row["words"].values) + 1e-300) / (seen + new))
                 sizes, codes = row["counts"].values.to_numpy(), np.frombuffer(row["codes"].as_py(), "<u4")
                 training = row["training"].values.to_numpy(zero_copy_only=False)
                 base, own, known = (sums_by_text(x[codes], sizes) for x in (np.log10((count + 1) / (total + distinct + 1)), alone, (count > 0).astype(float)))
@@ -276,22 +312,20 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 packed = [at.astype("<u4"), pairs, trained.astype("<u4"), alone[codes[places[first]]].astype("<f4")]
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists), *(pa.array([v.tobytes()]) for v in packed)], paired_names)
 
-    def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 columns = [np.frombuffer(x, t) for x, t in zip(packed, ("<u8", "<u4", "<f4"), strict=True)]
-                group = pair_groups(columns[0], groups)
-                order = np.argsort(group, kind="stable")
-                ends = np.append(np.flatnonzero(np.diff(group[order])) + 1, len(group)) if len(group) else np.zeros(0, int)
-                yield pa.RecordBatch.from_arrays([pa.array(group[order][ends - 1]), pa.array(np.full(len(ends), block)), *(slices(v[order], ends) for v in columns)], ["group", "block", "pairs", "n", "alone"])
-
-    scored = listed.select("block", "place", "word", "count", F.xxhash64("word").alias("hash")).mapInArrow(add_scores, "block long, place int, count long, score double, hash long")
-    # The lists of one block all have its words in the same order.
-    scored = scored.groupBy("block").agg(*(F.collect_list(c).alias(c) for c in ("place", "count", "score", "hash")))
+                group, order, ends = by_group(columns[0], groups)
+                yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(np.full(len(ends), block)), *(slices(v[order], ends) for v in columns)], ["group", "block", "pairs", "n", "alone"])
+
+    def to_blocks(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("block").agg(F.collect_list(F.struct("group", "totals")).alias("totals"))
+
     paired_names = ["block", "doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "n", "alone"]
-    paired = blocks.select("block", "doc_ids", "training", "counts", "codes").join(scored, "block", "left")
+    paired = blocks.drop("trained").join(to_blocks(listed), "block", "left").select("*", hashes)
     paired = cut_lineage(paired.mapInArrow(pair_up, f"block long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>, own array<double>, followed array<long>, at binary, pairs binary, n binary, alone binary"), "pairs")
-    counted = paired.select("block", "pairs", "n", "alone").mapInArrow(by_group, "group long, block long, pairs binary, n binary, alone binary").groupBy("group")
+    counted = paired.select("block", "pairs", "n", "alone").mapInArrow(send_pairs, "group long, block long, pairs binary, n binary, alone binary").groupBy("group")
     counted = cut_lineage(counted.applyInArrow(count_followers, "block long, group long, totals binary, sums array<struct<lead: long, n: double, kinds: long, shift: double>>"), "followers")
 
     # One row for each leading word: what follows it, and whether that differs enough.
@@ -307,9 +341,7 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 at, pairs, alone = (np.frombuffer(batch.column(k)[i].as_py(), t) for k, t in ((7, "<u4"), (8, "<u8"), (9, "<f4")))
                 gain = np.zeros(len(pairs))
                 if len(pairs):
-                    # Totals come by group, each group's in the order of the pairs.
-                    n = np.empty(len(pairs))
-                    n[np.argsort(pair_groups(pairs, groups), kind="stable")] = np.frombuffer(b"".join(x[1] for x in sorted((x["group"], x["totals"]) for x in batch.column(10)[i].as_py())), "<u8")
+                    n = from_groups(pairs, groups, batch.column(10)[i])
                     lead = (pairs >> np.uint64(64 - LEADING_BITS)).astype(np.int64)
                     kept = weight[lead] > 0
                     w = weight[lead[kept]]
@@ -319,6 +351,5 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 columns = [doc_ids, held_out, pa.array(n + 1), pa.array(known.to_numpy() + (texts > 0)), pa.array(np.full(len(n), total)), pa.array(base.to_numpy() + log10((texts + 1) / (total + distinct + 1))), pa.array(scores)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    back = counted.groupBy("block").agg(F.collect_list(F.struct("group", "totals")).alias("totals"))
-    joined = paired.join(back, "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals")
+    joined = paired.join(to_blocks(counted), "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals")
     return joined.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
