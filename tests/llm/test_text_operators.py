@@ -24,7 +24,7 @@ from zonecast.llm.personal_data import personal_spans, redact
 from zonecast.llm.repeats import remove_repeats
 from zonecast.llm.simhash import drop_near_copies, fingerprint_texts, near_copy_groups
 from zonecast.llm.suffix_array import common_prefixes, suffix_array
-from zonecast.llm.suffix_model import by_group, count_words, from_groups, score_documents
+from zonecast.llm.suffix_model import by_group, count_words, from_groups, packed, score_documents, unpacked
 from zonecast.llm.token_files import EliasFano, read_token_files, write_token_files
 from zonecast.llm.toxicity import drop_flagged, fit_chain, flag_texts
 from zonecast.session import fresh_folder
@@ -169,6 +169,26 @@ def test_scores_match_plain_counts(docs, empty, texts):
     assert score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_scoring_shuffles_only_lists_of_totals_not_the_blocks_of_texts(spark, capsys):
+    docs = spark.createDataFrame([(i, prose(i, 50)) for i in range(20)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = score_documents(docs, F.col("doc_id") % 3 == 1)
+        scored.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning(block") == 1
+        assert scored.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("kind", ["<u4", "<u8", "<f4"])
+def test_packed_numbers_come_back(kind):
+    for n in (0, 1, 1000):
+        values = (np.arange(n) * 12345678.5).astype(kind)
+        assert np.array_equal(unpacked(packed(values), kind), values)
+
+
 def test_words_travel_as_one_list_for_each_block_and_group():
     rows = pa.table({"group": [3, 3], "block": [1, 2], "words": [["lorem", "x"], ["ipsum", "lorem"]], "trained": [[2, 0], [1, 3]]})
     found = count_words(rows)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from math import log, log10
 
 import numpy as np
@@ -17,16 +18,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.session import cut_lineage
+from zonecast.session import cut_lineage, store_by_key
 
 #: Stands before and after each word.
 EDGE = 0x20
 #: Bytes of text whose words share one list.
 BLOCK = 1 << 23
+#: Blocks, about, that one task takes when they meet their totals.
+BUCKET_BLOCKS = 8
 #: Blocks for which one more group counts words.
 GROUP_BLOCKS = 4
 #: Training words for which one more group counts followers.
-GROUP_WORDS = 1 << 18
+GROUP_WORDS = 1 << 21
 #: Bits that number a leading word; the other bits of 64 hold the next word's hash.
 LEADING_BITS = 17
 
@@ -117,7 +120,7 @@ def word_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
         training = ~batch.column(1).to_numpy(zero_copy_only=False)
         trained = np.bincount(codes[training[owner]], minlength=filled.sum())
         counts = np.bincount(owner, minlength=len(batch))
-        row = {"block": number, "doc_ids": batch.column(0), "training": training, "counts": counts, "codes": codes.astype("<u4").tobytes(), "words": coded.dictionary.filter(pa.array(filled)), "trained": trained}
+        row = {"block": number, "doc_ids": batch.column(0), "training": training, "counts": counts, "codes": packed(codes.astype("<u4")), "words": coded.dictionary.filter(pa.array(filled)), "trained": trained}
         return pa.RecordBatch.from_arrays([pa.array([v], t) if k in ("block", "codes") else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v).cast(t)) for (k, v), t in zip(row.items(), [pa.int64(), batch.schema.field(0).type, pa.bool_(), pa.int64(), pa.binary(), pa.string(), pa.int64()], strict=True)], [*row])
 
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
@@ -159,6 +162,16 @@ def fit_suffix_tree(words: DataFrame, depth: int = 4, least_share: float = 5e-5,
     return SuffixTree({c: n for c, n in counts.items() if all(c[i:] in counts for i in range(len(c)))}, divergence)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones and so on, which compress far better."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    """The numbers that ``packed`` made into bytes."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def by_group(numbers: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Deal words or pairs, given as numbers, out to the groups that count them.
 
@@ -224,21 +237,21 @@ def count_words(rows: pa.Table) -> pa.Table:
 
 
 def count_followers(rows: pa.Table) -> pa.Table:
-    """Add up one group's pairs over all blocks, and measure how each leading word shifts what follows.
+    """Add up one group's pairs over all blocks, and what follows each leading word.
 
     Gives each block its pairs' totals.  The first row also lists, for each
     leading word, its followers, the distinct ones, and the sum of
-    n * ln(n / p), where p is a follower's probability in the empty context.
+    n * ln(n).
     """
-    joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    joined = lambda name, kind: np.concatenate([unpacked(x, kind) for x in rows[name].to_pylist()])
     sizes = pc.binary_length(rows["pairs"]).to_numpy() // 8
-    pairs, first, at = np.unique(joined("pairs", "<u8"), return_index=True, return_inverse=True)
+    pairs, at = np.unique(joined("pairs", "<u8"), return_inverse=True)
     n = np.bincount(at, joined("n", "<u4"), minlength=len(pairs))
     seen = n > 0
-    shift = n[seen] * (np.log(n[seen]) - log(10) * joined("alone", "<f4")[first][seen])
+    repeats = n[seen] * np.log(n[seen])
     leads, lead = np.unique((pairs[seen] >> np.uint64(64 - LEADING_BITS)).astype(np.int64), return_inverse=True)
-    sums = [{"lead": a, "n": b, "kinds": c, "shift": d} for a, b, c, d in zip(leads.tolist(), *(np.bincount(lead, w, minlength=len(leads)).tolist() for w in (n[seen], None, shift)), strict=True)]
-    kind = pa.list_(pa.struct([("lead", pa.int64()), ("n", pa.float64()), ("kinds", pa.int64()), ("shift", pa.float64())]))
+    sums = [{"lead": a, "n": b, "kinds": c, "repeats": d} for a, b, c, d in zip(leads.tolist(), *(np.bincount(lead, w, minlength=len(leads)).tolist() for w in (n[seen], None, repeats)), strict=True)]
+    kind = pa.list_(pa.struct([("lead", pa.int64()), ("n", pa.float64()), ("kinds", pa.int64()), ("repeats", pa.float64())]))
     totals = slices(n[at].astype("<u8"), np.cumsum(sizes))
     return pa.table([rows["block"], rows["group"], totals, pa.array([sums] + [None] * (len(rows) - 1), kind)], ["block", "group", "totals", "sums"])
 
@@ -265,11 +278,13 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
     tokens.
 
     Blocks of documents share lists of distinct words and pairs, and only these
-    are shuffled, to count them over all blocks and to bring the results back.
+    are shuffled, to count them over all blocks and to bring the results back;
+    the blocks themselves are stored in buckets and stay where they are.
     Pairs are told apart by 47 bits of the second word's hash.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = cut_lineage(word_blocks(docs, held_out), "word-blocks")
+    buckets = 1 + (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // (BUCKET_BLOCKS * BLOCK)
+    blocks, blocks_to_join = store_by_key(word_blocks(docs, held_out), "block", "word-blocks", buckets)
     texts, n_blocks = blocks.agg(F.coalesce(F.sum(F.size(F.filter("training", lambda x: x))), F.lit(0)), F.count("*")).first()
     word_groups = 1 + n_blocks // GROUP_BLOCKS
     hashes = F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")
@@ -301,7 +316,7 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 hashes = row["hashes"].values.to_numpy()
                 count = from_groups(hashes.view(np.uint64), word_groups, row["totals"])
                 alone = np.log10((count + new * 10 ** tree.score(row["words"].values) + 1e-300) / (seen + new))
-                sizes, codes = row["counts"].values.to_numpy(), np.frombuffer(row["codes"].as_py(), "<u4")
+                sizes, codes = row["counts"].values.to_numpy(), unpacked(row["codes"].as_py(), "<u4")
                 training = row["training"].values.to_numpy(zero_copy_only=False)
                 base, own, known = (sums_by_text(x[codes], sizes) for x in (np.log10((count + 1) / (total + distinct + 1)), alone, (count > 0).astype(float)))
                 places, pairs = following(leading, codes, sizes, hashes)
@@ -309,36 +324,42 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 owner = np.repeat(np.arange(len(sizes)), sizes)[places]
                 trained = np.bincount(at, training[owner], minlength=len(pairs))
                 lists = [row["doc_ids"].values, pa.array(~training), pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(base), pa.array(own), pa.array(np.bincount(owner, minlength=len(sizes)))]
-                packed = [at.astype("<u4"), pairs, trained.astype("<u4"), alone[codes[places[first]]].astype("<f4")]
-                yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists), *(pa.array([v.tobytes()]) for v in packed)], paired_names)
+                alone = alone[codes[places[first]]].astype("<f4")
+                leads, lead = np.unique((pairs >> np.uint64(64 - LEADING_BITS)).astype(np.int64), return_inverse=True)
+                lists += [pa.array(leads), pa.array(np.bincount(lead, trained * (log(10) * alone), len(leads)))]
+                numbers = [at.astype("<u4"), pairs, trained.astype("<u4"), alone]
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists), *(pa.array([packed(v)]) for v in numbers)], paired_names)
 
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                columns = [np.frombuffer(x, t) for x, t in zip(packed, ("<u8", "<u4", "<f4"), strict=True)]
-                group, order, ends = by_group(columns[0], groups)
-                yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(np.full(len(ends), block)), *(slices(v[order], ends) for v in columns)], ["group", "block", "pairs", "n", "alone"])
+            for block, pairs, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                pairs, n = unpacked(pairs, "<u8"), unpacked(n, "<u4")
+                group, order, ends = by_group(pairs, groups)
+                lists = ([packed(v[a:b]) for a, b in pairwise([0, *ends])] for v in (pairs[order], n[order]))
+                yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(np.full(len(ends), block)), *(pa.array(v, pa.binary()) for v in lists)], ["group", "block", "pairs", "n"])
 
     def to_blocks(counted: DataFrame) -> DataFrame:
         return counted.groupBy("block").agg(F.collect_list(F.struct("group", "totals")).alias("totals"))
 
-    paired_names = ["block", "doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "n", "alone"]
-    paired = blocks.drop("trained").join(to_blocks(listed), "block", "left").select("*", hashes)
-    paired = cut_lineage(paired.mapInArrow(pair_up, f"block long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>, own array<double>, followed array<long>, at binary, pairs binary, n binary, alone binary"), "pairs")
-    counted = paired.select("block", "pairs", "n", "alone").mapInArrow(send_pairs, "group long, block long, pairs binary, n binary, alone binary").groupBy("group")
-    counted = cut_lineage(counted.applyInArrow(count_followers, "block long, group long, totals binary, sums array<struct<lead: long, n: double, kinds: long, shift: double>>"), "followers")
+    paired_names = ["block", "doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "leads", "expected", "at", "pairs", "n", "alone"]
+    paired = blocks_to_join.drop("trained").join(to_blocks(listed), "block", "left").select("*", hashes)
+    paired, paired_to_join = store_by_key(paired.mapInArrow(pair_up, f"block long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>, own array<double>, followed array<long>, leads array<long>, expected array<double>, at binary, pairs binary, n binary, alone binary"), "block", "pairs", buckets)
+    counted = paired.select("block", "pairs", "n").mapInArrow(send_pairs, "group long, block long, pairs binary, n binary").groupBy("group")
+    counted = cut_lineage(counted.applyInArrow(count_followers, "block long, group long, totals binary, sums array<struct<lead: long, n: double, kinds: long, repeats: double>>"), "followers")
 
     # One row for each leading word: what follows it, and whether that differs enough.
     held, weight = np.zeros(len(leading)), np.zeros(len(leading))
-    sums = counted.select(F.inline("sums")).groupBy("lead").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds"), F.sum("shift").alias("shift"))
-    for lead, n, kinds, shift in sums.where(F.col("shift") / F.col("n") - F.log("n") - F.col("kinds") / (2 * F.col("n")) > divergence).collect():
+    sums = counted.select(F.inline("sums")).groupBy("lead").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds"), F.sum("repeats").alias("repeats"))
+    expected = paired.select(F.inline(F.arrays_zip(F.col("leads").alias("lead"), "expected"))).groupBy("lead").agg(F.sum("expected").alias("expected"))
+    shift = (F.col("repeats") - F.col("expected")) / F.col("n") - F.log("n") - F.col("kinds") / (2 * F.col("n"))
+    for lead, n, kinds in sums.join(expected, "lead").where(shift > divergence).select("lead", "n", "kinds").collect():
         held[lead], weight[lead] = n, 4 * kinds
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 doc_ids, held_out, sizes, known, base, own, followed = (batch.column(k)[i].values for k in range(7))
-                at, pairs, alone = (np.frombuffer(batch.column(k)[i].as_py(), t) for k, t in ((7, "<u4"), (8, "<u8"), (9, "<f4")))
+                at, pairs, alone = (unpacked(batch.column(k)[i].as_py(), t) for k, t in ((7, "<u4"), (8, "<u8"), (9, "<f4")))
                 gain = np.zeros(len(pairs))
                 if len(pairs):
                     n = from_groups(pairs, groups, batch.column(10)[i])
@@ -351,5 +372,5 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 columns = [doc_ids, held_out, pa.array(n + 1), pa.array(known.to_numpy() + (texts > 0)), pa.array(np.full(len(n), total)), pa.array(base.to_numpy() + log10((texts + 1) / (total + distinct + 1))), pa.array(scores)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    joined = paired.join(to_blocks(counted), "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals")
+    joined = paired_to_join.join(to_blocks(counted), "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals")
     return joined.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
