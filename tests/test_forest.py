@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from zonecast.attribution.tree_shap import explain_tree, tree_shap
-from zonecast.models import forest as forests, store
+from zonecast.models import forest as forests, store, trees
 from zonecast.models.forecasters import fit_forest, fit_linear
 from zonecast.models.forest import Tree, bin_edges
 from zonecast.models.trees import count, grow
@@ -55,6 +55,15 @@ def test_a_tree_equals_one_that_tries_every_split(sample):
     assert np.allclose([expected[n] for n in node], np.stack([value, cover], axis=1))
 
 
+def test_splits_are_only_sought_for_nodes_that_can_have_one(sample, monkeypatch):
+    seen = []
+    search = trees.best_splits
+    monkeypatch.setattr(trees, "best_splits", lambda cells, bins, total, total_sum, least: seen.extend(zip(total, total_sum, strict=True)) or search(cells, bins, total, total_sum, least))
+    node, feature, *_ = grow(*sample, np.array([7, 7, 7, 1]), max_depth=7, least=5)
+    assert all(rows >= 10 and labels for rows, labels in seen)
+    assert sum(feature >= 0) <= len(seen) < len(node)
+
+
 @pytest.mark.parametrize("share", [0.1, 0.9])
 def test_histograms_are_the_same_with_and_without_usual_bins(sample, share):
     x, bins = sample[0], np.array([7, 7, 7, 1])
