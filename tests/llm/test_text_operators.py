@@ -176,7 +176,9 @@ def test_scoring_shuffles_only_lists_of_totals_not_the_blocks_of_texts(spark, ca
     try:
         scored = score_documents(docs, F.col("doc_id") % 3 == 1)
         scored.explain()
-        assert capsys.readouterr().out.count("Exchange hashpartitioning(block") == 1
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange hashpartitioning(block") == 1
+        assert "FlatMapGroupsInArrow" in plan and "MapInArrow score" not in plan  # one block at a time
         assert scored.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -279,7 +279,8 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
 
     Blocks of documents share lists of distinct words and pairs, and only these
     are shuffled, to count them over all blocks and to bring the results back;
-    the blocks themselves are stored in buckets and stay where they are.
+    the blocks themselves are stored in buckets and stay where they are.  Each
+    is a group of its own there, so that a task hands over one at a time.
     Pairs are told apart by 47 bits of the second word's hash.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -326,7 +327,7 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 lists = [row["doc_ids"].values, pa.array(~training), pa.array(sizes), pa.array(known.astype(np.int64)), pa.array(base), pa.array(own), pa.array(np.bincount(owner, minlength=len(sizes)))]
                 alone = alone[codes[places[first]]].astype("<f4")
                 leads, lead = np.unique((pairs >> np.uint64(64 - LEADING_BITS)).astype(np.int64), return_inverse=True)
-                lists += [pa.array(leads), pa.array(np.bincount(lead, trained * (log(10) * alone), len(leads)))]
+                lists += [pa.array(leads), pa.array(np.bincount(lead, trained * (log(10) * alone), len(leads)), pa.float64())]
                 numbers = [at.astype("<u4"), pairs, trained.astype("<u4"), alone]
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists), *(pa.array([packed(v)]) for v in numbers)], paired_names)
 
@@ -343,7 +344,7 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
 
     paired_names = ["block", "doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "leads", "expected", "at", "pairs", "n", "alone"]
     paired = blocks_to_join.drop("trained").join(to_blocks(listed), "block", "left").select("*", hashes)
-    paired, paired_to_join = store_by_key(paired.mapInArrow(pair_up, f"block long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>, own array<double>, followed array<long>, leads array<long>, expected array<double>, at binary, pairs binary, n binary, alone binary"), "block", "pairs", buckets)
+    paired, paired_to_join = store_by_key(paired.groupBy("block").applyInArrow(pair_up, f"block long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<long>, known array<long>, base array<double>, own array<double>, followed array<long>, leads array<long>, expected array<double>, at binary, pairs binary, n binary, alone binary"), "block", "pairs", buckets)
     counted = paired.select("block", "pairs", "n").mapInArrow(send_pairs, "group long, block long, pairs binary, n binary").groupBy("group")
     counted = cut_lineage(counted.applyInArrow(count_followers, "block long, group long, totals binary, sums array<struct<lead: long, n: double, kinds: long, repeats: double>>"), "followers")
 
@@ -372,5 +373,5 @@ def score_documents(docs: DataFrame, held_out: Column, least_share: float = 1e-5
                 columns = [doc_ids, held_out, pa.array(n + 1), pa.array(known.to_numpy() + (texts > 0)), pa.array(np.full(len(n), total)), pa.array(base.to_numpy() + log10((texts + 1) / (total + distinct + 1))), pa.array(scores)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    joined = paired_to_join.join(to_blocks(counted), "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals")
-    return joined.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    joined = paired_to_join.join(to_blocks(counted), "block", "left").select("doc_ids", "held_out", "sizes", "known", "base", "own", "followed", "at", "pairs", "alone", "totals", "block")
+    return joined.groupBy("block").applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
